@@ -76,6 +76,7 @@ def upsert_latest(
     to the stored ones, leaves the table's contents unchanged.
     """
     if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
         current = spark.table(name).select(*incoming.columns)
         merged = latest_per_key(current.unionByName(incoming), key, order)
     else:
