@@ -34,19 +34,29 @@ def contains_term(text_col: str, term: str) -> Column:
 def near(text_col: str, a: str, b: str, gap: int = 5) -> Column:
     """True when some token ``a`` and some token ``b`` are 1 to ``gap + 1`` positions apart.
 
-    For each occurrence of ``a`` only the ``gap + 1`` positions on either side
-    are inspected, so the cost is linear in the document length.
+    One left-to-right fold over the tokens remembers the last position of
+    each word; the closest pair always involves the most recent occurrence of
+    the other word, so the check is linear in the document length and the
+    token array is built once.
     """
-    toks = tokens(text_col)
     reach = gap + 1
-    n = F.size(toks)
-
-    def around(i: Column) -> Column:
-        window = F.sequence(F.greatest(i - reach, F.lit(0)), F.least(i + reach, n - 1))
-        return F.exists(window, lambda j: (j != i) & (F.get(toks, j) == F.lit(b)))
-
-    hit = F.exists(F.sequence(F.lit(0), n - 1), lambda i: (F.get(toks, i) == F.lit(a)) & around(i))
-    return F.when(toks.isNull() | (n == 0), F.lit(False)).otherwise(hit)
+    far = F.lit(-(1 << 30))
+    start = F.struct(F.lit(0).alias("i"), far.alias("la"), far.alias("lb"), F.lit(False).alias("hit"))
+
+    def step(acc: Column, tok: Column) -> Column:
+        i, la, lb, hit = acc["i"], acc["la"], acc["lb"], acc["hit"]
+        is_a, is_b = tok == F.lit(a), tok == F.lit(b)
+        close_to_b = is_a & ((i - lb) <= reach)
+        close_to_a = is_b & ((i - la) <= reach)
+        return F.struct(
+            (i + 1).alias("i"),
+            F.when(is_a, i).otherwise(la).alias("la"),
+            F.when(is_b, i).otherwise(lb).alias("lb"),
+            (hit | close_to_b | close_to_a).alias("hit"),
+        )
+
+    folded = F.aggregate(tokens(text_col), start, step, lambda acc: acc["hit"])
+    return F.coalesce(folded, F.lit(False))
 
 
 def match_term(docs: DataFrame, id_col: str, text_col: str, term: str) -> DataFrame:
