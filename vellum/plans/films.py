@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vellum.operators.cooccurrence import co_occurrence, collaborator_scores, high_scoring_members
 from vellum.operators.relational import group_count, percent_where, top_k
 from vellum.sources.catalog import latest_per_key, replace_table, upsert_latest
+from vellum.sources.delimited import read_delimited, write_delimited
 from vellum.sources.tables import read_table
 
 CURRENT_ORDER = ["updated_at", "score", "popularity", "title"]
@@ -217,7 +219,13 @@ def best_collaborators(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 # --- delimited exchange of scored films -----------------------------------------
 
-SCORED_FILM_SCHEMA = "film_id bigint, title string, score bigint"
+SCORED_FILM_SCHEMA = T.StructType(
+    [
+        T.StructField("film_id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("score", T.LongType()),
+    ]
+)
 
 
 def scored_films(current: DataFrame) -> DataFrame:
@@ -226,15 +234,9 @@ def scored_films(current: DataFrame) -> DataFrame:
 
 def write_scored_films(df: DataFrame, path: str) -> str:
     """Headerless CSV; fields with commas, quotes or line breaks quoted, inner quotes doubled."""
-    from vellum.sources.delimited import write_delimited
-
     return write_delimited(scored_films(df), path, sep=",", header=False)
 
 
 def read_scored_films(spark: SparkSession, path: str) -> DataFrame:
     """Read scored-film CSV with the declared schema, failing on a malformed line."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    from vellum.sources.delimited import read_delimited
-
-    return read_delimited(spark, path, _parse_datatype_string(SCORED_FILM_SCHEMA), sep=",", header=False)
+    return read_delimited(spark, path, SCORED_FILM_SCHEMA, sep=",", header=False)

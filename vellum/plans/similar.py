@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vellum.operators.communities import adjacency, louvain, modularity
 from vellum.operators.graph import drop_reciprocal, path_metrics, vertex_set
 from vellum.plans.films import CURRENT_FILMS_SQL, current_films
 from vellum.session import job_dir
@@ -129,3 +130,15 @@ def similarity_graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("diameter").cast("int").alias("diameter"),
         "avg_path_length",
     )
+
+
+def similarity_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modularity communities of the similar-film graph: vertex count, community count and modularity."""
+    _, edges = similarity_graph(current_films(spark, data_dir), similar_pages(spark, data_dir))
+    assignment = louvain(edges, "source", "target")
+    summary = modularity(adjacency(edges, "source", "target"), assignment)
+    return summary.select(
+        assignment.select(F.count(F.lit(1))).scalar().alias("vertex_count"),
+        F.col("communities").cast("long").alias("community_count"),
+        "modularity",
+    )
