@@ -32,3 +32,29 @@ def test_against_sql(spark, job, sql, ordered, where):
 def test_current_catalogue_matches_sql(spark, sf001):
     con = duck(sf001)
     assert_same_rows(F.current_films(spark, sf001), con, F.CURRENT_FILMS_SQL)
+
+
+def test_catalog_load_laws(spark, sf001):
+    from vellum.plans.report import film_sql_report_script
+
+    first = {tuple(r) for r in F.film_catalog_load(spark, sf001).collect()}
+    again = {tuple(r) for r in F.film_catalog_load(spark, sf001).collect()}
+    assert first == again
+    assert len(first) == spark.read.parquet(f"{sf001}/films.parquet").select("film_id").distinct().count()
+    cast = F.film_cast_load(spark, sf001)
+    assert cast.count() == spark.read.parquet(f"{sf001}/film_cast.parquet").count()
+    report = film_sql_report_script(spark, sf001)
+    assert report.select("result_set").distinct().count() == 8
+
+
+def test_older_imports_leave_catalog_unchanged(spark, sf001):
+    from pyspark.sql import functions as SF
+
+    from vellum.sources.catalog import upsert_latest
+
+    films = spark.read.parquet(f"{sf001}/films.parquet")
+    current = F.current_catalogue(films)
+    upsert_latest(spark, current, "catalog_law", ["film_id"], F.CURRENT_ORDER)
+    older = films.withColumn("updated_at", SF.col("updated_at") - SF.expr("INTERVAL 400 DAYS")).withColumn("score", SF.lit(100).cast("long"))
+    after = upsert_latest(spark, older, "catalog_law", ["film_id"], F.CURRENT_ORDER)
+    assert after.exceptAll(current).count() == 0 and current.exceptAll(after).count() == 0
