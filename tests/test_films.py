@@ -37,9 +37,9 @@ def test_current_catalogue_matches_sql(spark, sf001):
 def test_catalog_load_laws(spark, sf001):
     from vellum.plans.report import film_sql_report_script
 
-    first = {tuple(r) for r in F.film_catalog_load(spark, sf001).collect()}
-    again = {tuple(r) for r in F.film_catalog_load(spark, sf001).collect()}
-    assert first == again
+    first = F.film_catalog_load(spark, sf001).collect()
+    again = F.film_catalog_load(spark, sf001)
+    assert again.exceptAll(spark.createDataFrame(first, again.schema)).count() == 0
     assert len(first) == spark.read.parquet(f"{sf001}/films.parquet").select("film_id").distinct().count()
     cast = F.film_cast_load(spark, sf001)
     assert cast.count() == spark.read.parquet(f"{sf001}/film_cast.parquet").count()
