@@ -28,7 +28,7 @@ from vellum.operators.ml import (
     split_sides,
     standardize,
 )
-from vellum.operators.trees import grow_trees, label_entropy, split_gains
+from vellum.operators.trees import classify_rows, grow_trees, label_entropy, split_gains
 from vellum.sources.catalog import replace_table
 from vellum.sources.tables import read_table
 
@@ -398,3 +398,31 @@ def eye_state_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
         report = report.unionByName(more)
     return report
 
+
+
+def eye_state_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the most-frequent-value entropy tree on training readings and score it on both sides.
+
+    Training rows get their leaf while the tree grows; test rows are routed
+    through the fitted node table.
+    """
+    split = sides(spark, data_dir)
+    data = rounded(split).join(split.select("reading_id", "side"), "reading_id")
+    train = data.where(F.col("side") == "train")
+    test = data.where(F.col("side") == "test")
+    rows = train.select(F.lit(1).alias("tree_id"), "reading_id", F.lit(1).cast("long").alias("weight"), LABEL, *CHANNELS)
+    nodes, leaves = grow_trees(rows, CHANNELS, LABEL, "reading_id")
+    scored = classify_rows(nodes, test, CHANNELS, "reading_id").join(test.select("reading_id", LABEL), "reading_id")
+
+    def summary(df: DataFrame, prefix: str) -> DataFrame:
+        return df.agg(
+            F.count(F.lit(1)).alias(f"{prefix}_rows"),
+            F.avg((F.col("prediction") == F.col(LABEL)).cast("double")).alias(f"{prefix}_accuracy"),
+        )
+
+    train_stats = summary(leaves, "train").first()
+    test_stats = summary(scored, "test").first()
+    node_count = nodes.count()
+    schema = "train_rows bigint, test_rows bigint, train_accuracy double, test_accuracy double, nodes bigint"
+    row = (train_stats["train_rows"], test_stats["test_rows"], train_stats["train_accuracy"], test_stats["test_accuracy"], node_count)
+    return spark.createDataFrame([row], schema)
