@@ -45,13 +45,21 @@ def film_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "film_cast")
 
 
-def current_catalogue(films_df: DataFrame) -> DataFrame:
-    """One row per film_id: the latest import, merged by :data:`CURRENT_ORDER`."""
-    return latest_per_key(films_df, ["film_id"], CURRENT_ORDER)
+def current_catalogue(films_df: DataFrame, with_overview: bool = True) -> DataFrame:
+    """One row per film_id: the latest import, merged by :data:`CURRENT_ORDER`.
+
+    Rows tied on every ordering column are decided by the other columns in
+    declared order.  ``overview`` comes after all of them but ``updated_at``
+    (itself an ordering column), so leaving it out with
+    ``with_overview=False`` picks the same rows while never reading the
+    widest column.
+    """
+    df = films_df if with_overview else films_df.drop("overview")
+    return latest_per_key(df, ["film_id"], CURRENT_ORDER)
 
 
-def current_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_catalogue(films(spark, data_dir))
+def current_films(spark: SparkSession, data_dir: str, with_overview: bool = True) -> DataFrame:
+    return current_catalogue(films(spark, data_dir), with_overview)
 
 
 # --- loads -----------------------------------------------------------------
@@ -88,7 +96,7 @@ def top_scored(current: DataFrame, k: int = 7) -> DataFrame:
 
 
 def top_scored_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_scored(current_films(spark, data_dir))
+    return top_scored(current_films(spark, data_dir, with_overview=False))
 
 
 HIGH_SCORE_SHARE_SQL = f"""
@@ -101,7 +109,7 @@ FROM cur
 
 def high_score_share(spark: SparkSession, data_dir: str, above: int = 50) -> DataFrame:
     """Percentage of current films scoring strictly above ``above``; the denominator counts every film."""
-    return percent_where(current_films(spark, data_dir), F.col("score") > F.lit(above), "films", "above_50", "prop")
+    return percent_where(current_films(spark, data_dir, with_overview=False), F.col("score") > F.lit(above), "films", "above_50", "prop")
 
 
 PROLIFIC_CAST_TOP5_SQL = """
@@ -139,7 +147,7 @@ def high_scoring_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast members with more than two credits in films scoring above 50; top ten by mean score."""
     result = high_scoring_members(
         film_cast(spark, data_dir),
-        current_films(spark, data_dir),
+        current_films(spark, data_dir, with_overview=False),
         item="film_id",
         member_keys=["person_id", "person_name"],
         above=50,
@@ -173,7 +181,7 @@ def cast_pairs(cast: DataFrame, current: DataFrame, min_count: int = 3, min_avg:
 
 def cast_co_occurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast pairs sharing at least three credits whose films average at least 40."""
-    return cast_pairs(film_cast(spark, data_dir), current_films(spark, data_dir))
+    return cast_pairs(film_cast(spark, data_dir), current_films(spark, data_dir, with_overview=False))
 
 
 CO_OCCURRENCE_SUMMARY_SQL = f"""
@@ -207,7 +215,7 @@ ORDER BY collaboration_score DESC, person_name ASC NULLS LAST, person_id ASC LIM
 def best_collaborators(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Cast members whose qualifying collaborations have the highest mean pair score."""
     cast = film_cast(spark, data_dir)
-    pairs = cast_pairs(cast, current_films(spark, data_dir))
+    pairs = cast_pairs(cast, current_films(spark, data_dir, with_overview=False))
     scored = collaborator_scores(pairs, "person_id1", "person_id2", "average_score")
     names = cast.groupBy("person_id").agg(F.min("person_name").alias("person_name"))
     named = scored.join(names, scored["member"] == names["person_id"], "left").select(

@@ -89,7 +89,7 @@ EDGE_SCHEMA = T.StructType([T.StructField("source", T.LongType()), T.StructField
 
 def similar_film_graph_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the similar-film graph; write the seeds (quoted CSV) and the edge list (CSV)."""
-    seeds, edges = similarity_graph(current_films(spark, data_dir), similar_pages(spark, data_dir))
+    seeds, edges = similarity_graph(current_films(spark, data_dir, with_overview=False), similar_pages(spark, data_dir))
     out = job_dir(spark, "similar_film_graph")
     write_delimited(seeds.select("film_id", "title"), f"{out}/seeds", sep=",", files=1)
     write_delimited(edges, f"{out}/edges", sep=",", files=1)
@@ -119,7 +119,7 @@ WHERE source < target OR NOT EXISTS (SELECT 1 FROM raw b WHERE b.source = e.targ
 
 def similarity_graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertex and edge counts, mean degree, exact diameter and mean shortest-path length of the graph."""
-    _, edges = similarity_graph(current_films(spark, data_dir), similar_pages(spark, data_dir))
+    _, edges = similarity_graph(current_films(spark, data_dir, with_overview=False), similar_pages(spark, data_dir))
     edges = edges.select(F.col("source").alias("src"), F.col("target").alias("dst"))
     edge_count = edges.select(F.count(F.lit(1))).scalar()
     metrics = path_metrics(edges, vertex_set(edges))
@@ -134,7 +134,7 @@ def similarity_graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modularity communities of the similar-film graph: vertex count, community count and modularity."""
-    _, edges = similarity_graph(current_films(spark, data_dir), similar_pages(spark, data_dir))
+    _, edges = similarity_graph(current_films(spark, data_dir, with_overview=False), similar_pages(spark, data_dir))
     assignment = louvain(edges, "source", "target")
     summary = modularity(adjacency(edges, "source", "target"), assignment)
     return summary.select(

@@ -3,8 +3,9 @@
 Every job reads its inputs through :func:`read_table`, which compares the
 file's schema with the declared one before any data moves and, for columns
 declared NOT NULL, fails the task that meets a null instead of passing it on.
-Only the columns a job selects are read: Parquet column pruning and filter
-pushdown still apply because validation is a plain projection.
+Only the columns a job selects are read: validation is a per-column
+projection, so Parquet column pruning still reaches the scan, and filters on
+nullable columns are still pushed into it.
 """
 
 from __future__ import annotations
@@ -162,7 +163,11 @@ def not_null(column: str, what: str) -> Column:
 
 
 def enforce(df: DataFrame, declared: T.StructType, what: str) -> DataFrame:
-    """Project the declared columns in declared order, checking NOT NULL ones row by row."""
+    """Project the declared columns in declared order, checking NOT NULL ones row by row.
+
+    Each checked column is a projection of its own, so a job that never
+    selects a column never reads it: column pruning reaches the scan.
+    """
     check_schema(df.schema, declared, what)
     cols = [
         (F.col(f.name) if f.nullable else not_null(f.name, what)).alias(f.name)
