@@ -236,7 +236,8 @@ def spread(index: EdgeIndex, state: DataFrame, node: str = "node") -> DataFrame:
     Returns the edge rows (``src``, ``dst``, edge values) with the state's
     columns of their source.  ``state`` must be partitioned by ``node``.
     """
-    light = index.light.join(state, index.light["src"] == state[node], "inner").drop(node)
+    # A hash join on the co-partitioned sides: no shuffle and no sort of the edges.
+    light = index.light.join(state.hint("shuffle_hash"), index.light["src"] == state[node], "inner").drop(node)
     hot_state = state.join(F.broadcast(index.heavy_ids), state[node] == index.heavy_ids["hid"], "left_semi")
     heavy = index.heavy.join(F.broadcast(hot_state), index.heavy["src"] == hot_state[node], "inner").drop(node)
     return light.unionByName(heavy)
@@ -296,7 +297,7 @@ def pagerank(
         if dangling == "redistribute":
             lost = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
             incoming = incoming + lost / F.lit(float(n))
-        nxt = verts.join(sums, verts["node"] == sums["dst"], "left").select(
+        nxt = verts.join(sums.hint("shuffle_hash"), verts["node"] == sums["dst"], "left").select(
             "node", "has_out", (F.lit(base) + F.lit(damping) * incoming).alias("rank")
         )
         ranks = cut_lineage(nxt)
@@ -372,7 +373,7 @@ def bfs_distance_stats(
             front = state.where(active).select("node", *[f"f{w}" for w in range(words)])
             msgs = spread(index, front)
             reach = msgs.groupBy("dst").agg(*[F.bit_or(f"f{w}").alias(f"r{w}") for w in range(words)])
-            joined = state.join(reach, state["node"] == reach["dst"], "full_outer")
+            joined = state.join(reach.hint("shuffle_hash"), state["node"] == reach["dst"], "full_outer")
             cols = [F.coalesce(state["node"], reach["dst"]).alias("node")]
             for w in range(words):
                 seen = F.coalesce(state[f"v{w}"], F.lit(0).cast("long"))

@@ -22,8 +22,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     result keeps ``df``'s partitioning, so later joins on the same key do not
     shuffle again.
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    # A checkpoint records the partitioning of the plan that produced it, but
+    # an adaptive plan reports none; materialise with a fixed plan so that
+    # joins on the same key later reuse the partitioning instead of
+    # shuffling both sides again.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = cached.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     cached.unpersist()
     return saved
