@@ -58,3 +58,28 @@ def test_older_imports_leave_catalog_unchanged(spark, sf001):
     older = films.withColumn("updated_at", SF.col("updated_at") - SF.expr("INTERVAL 400 DAYS")).withColumn("score", SF.lit(100).cast("long"))
     after = upsert_latest(spark, older, "catalog_law", ["film_id"], F.CURRENT_ORDER)
     assert after.exceptAll(current).count() == 0 and current.exceptAll(after).count() == 0
+
+
+@pytest.mark.parametrize("max_group", [2, 5, 40])
+def test_pairs_exact_when_items_are_split(spark, sf001, max_group):
+    from vellum.operators.cooccurrence import co_occurrence
+
+    cast = spark.read.parquet(f"{sf001}/film_cast.parquet")
+    current = F.current_films(spark, sf001, with_overview=False)
+    got = co_occurrence(cast, current, "film_id", "person_id", max_group=max_group)
+    want = co_occurrence(cast, current, "film_id", "person_id", max_group=10**9)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_pairs_with_a_hot_item(spark):
+    from vellum.operators.cooccurrence import co_occurrence
+
+    # Made-up membership: item 1 holds 60 members once each, item 2 and 3 repeat a few of them.
+    rows = [(1, m) for m in range(60)] + [(2, 1), (2, 2), (2, 3), (3, 1), (3, 2)]
+    rows += [(1, 7), (1, 7), (4, 7), (4, 50)]
+    members = spark.createDataFrame(rows, "item long, member long")
+    scores = spark.createDataFrame([(1, 50), (2, 60), (3, 70), (4, 80)], "item long, score long")
+    got = {(r.m1, r.m2): (r.item_count, r.average_score) for r in co_occurrence(members, scores, "item", "member", max_group=10).collect()}
+    want = {(r.m1, r.m2): (r.item_count, r.average_score) for r in co_occurrence(members, scores, "item", "member", max_group=10**6).collect()}
+    assert got == want and (1, 2) in got and (7, 50) in got
