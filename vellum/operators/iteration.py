@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vellum.session import checkpoint_dir
 
@@ -37,3 +38,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     cached.unpersist()
     return saved
+
+
+BROADCAST_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Meant for materialised, model-sized tables (tree nodes, per-round
+    decisions) joined to every data row: counting them is cheap, and a
+    broadcast keeps a hot key (such as the root node holding every row) from
+    landing in one task.  Beyond the limit the join is left to the planner.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
