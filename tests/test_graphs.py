@@ -126,3 +126,15 @@ def test_binary_decode_values(spark):
     rows = decode_blocks(blocks, (("n", "i4"), ("root", "f4")), "little").orderBy("record_no").collect()
     assert len(rows) == 25 and rows[0].n == 5 and rows[-1].n == 125
     assert rows[0].root == pytest.approx(2.2360680103302) and rows[-1].root == pytest.approx(11.180339813232422)
+
+
+def test_path_estimate_is_exact_when_every_vertex_is_a_source(spark):
+    small = os.path.join(data_root(), "sf0.001")
+    rows = [(r.src, r.dst) for r in spark.read.parquet(f"{small}/links.parquet").collect()]
+    vertices = {v for e in rows for v in e}
+    if len(vertices) > 1000:
+        pytest.skip("graph larger than the sample")
+    pairs, total, top = _bfs_all_pairs([(s, d) for s, d in rows if s != d])
+    row = links.link_path_metrics_estimate(spark, small).first()
+    assert (row.sources, row.reachable_pairs, row.diameter_lower_bound) == (len(vertices), pairs, top)
+    assert row.avg_path_length == pytest.approx(total / pairs)
