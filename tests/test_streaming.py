@@ -36,3 +36,11 @@ def test_restart_with_late_files_matches_one_run(spark, sf001):
     got = S.current_similar_films(spark, table)
     assert first > 0
     assert_same_rows(got, duck(sf001), S.SIMILAR_PAGES_STREAM_SQL)
+
+
+def test_switching_sources_never_mixes_tables(spark, sf001, odd):
+    from vellum.plans import films
+
+    for where in (sf001, odd, sf001):
+        assert_same_rows(S.similar_pages_stream_ingest(spark, where), duck(where), S.SIMILAR_PAGES_STREAM_SQL)
+        assert_same_rows(films.film_catalog_load(spark, where), duck(where), films.CURRENT_FILMS_SQL)

@@ -35,6 +35,21 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: S
     return spark.table(name)
 
 
+SOURCE_PROPERTY = "vellum.source"
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The table's properties, or an empty dict when the table does not exist."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
+
+
+def set_table_properties(spark: SparkSession, name: str, props: dict[str, str]) -> None:
+    pairs = ", ".join(f"'{k}' = '{v.replace(chr(39), chr(39) * 2)}'" for k, v in props.items())
+    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({pairs})")
+
+
 def describe(spark: SparkSession, name: str) -> DataFrame:
     """The columns of a table or view: name, type and nullability, in order."""
     rows = [
@@ -69,16 +84,25 @@ def upsert_latest(
     key: Sequence[str],
     order: Sequence[Column | str],
     partition_by: Sequence[str] = (),
+    source: str | None = None,
 ) -> DataFrame:
     """Merge ``incoming`` into table ``name`` keeping the latest row per key.
 
     The merge is idempotent: merging the same rows again, or rows that lose
-    to the stored ones, leaves the table's contents unchanged.
+    to the stored ones, leaves the table's contents unchanged.  With
+    ``source`` the table remembers where its rows come from; loading from
+    another source starts the table afresh instead of mixing the two.
     """
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and source is not None and table_properties(spark, name).get(SOURCE_PROPERTY) != source:
+        exists = False
+    if exists:
         spark.catalog.refreshTable(name)
         current = spark.table(name).select(*incoming.columns)
         merged = latest_per_key(current.unionByName(incoming), key, order)
     else:
         merged = latest_per_key(incoming, key, order)
-    return replace_table(spark, merged, name, partition_by)
+    table = replace_table(spark, merged, name, partition_by)
+    if source is not None:
+        set_table_properties(spark, name, {SOURCE_PROPERTY: source})
+    return table

@@ -16,14 +16,12 @@ yet processed.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.plans.similar import OK, flatten_pages
-from vellum.session import job_dir
-from vellum.sources.catalog import upsert_latest
+from vellum.session import fresh_dir
+from vellum.sources.catalog import SOURCE_PROPERTY, set_table_properties, table_properties, upsert_latest
 from vellum.sources.tables import SCHEMAS
 
 TABLE = "similar_films"
@@ -79,24 +77,27 @@ def current_similar_films(spark: SparkSession, table: str = TABLE) -> DataFrame:
     return flat.select("film_id", "page", "position", "similar_id", "original_title", "popularity", "fetched_at")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+CHECKPOINT_PROPERTY = "vellum.checkpoint"
 
 
 def similar_pages_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the saved pages of ``data_dir`` into ``similar_films`` and return its current rows.
 
-    The stream's progress lives in a checkpoint named after the source
-    folder.  A stream starting without progress starts the table afresh;
-    one resuming from its checkpoint merges only files it has not seen.
+    The table records its source folder and the stream checkpoint that fed
+    it.  Running again on the same folder resumes from that checkpoint and
+    merges only files not yet seen; a different folder starts a new table
+    and a new checkpoint.
     """
-    stream_id = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    checkpoint = f"{job_dir(spark, 'similar_pages_stream')}/{stream_id}/checkpoint"
-    if not _path_exists(spark, checkpoint):
+    source = data_dir.rstrip("/")
+    props = table_properties(spark, TABLE)
+    if props.get(SOURCE_PROPERTY) == source and props.get(CHECKPOINT_PROPERTY):
+        checkpoint = props[CHECKPOINT_PROPERTY]
+    else:
         spark.sql(f"DROP TABLE IF EXISTS {TABLE}")
-    ingest(spark, data_dir, checkpoint, file_pattern="similar_pages*.parquet")
+        checkpoint = f"{fresh_dir(spark, 'similar_pages_stream')}/checkpoint"
+    ingest(spark, source, checkpoint, file_pattern="similar_pages*.parquet")
+    if spark.catalog.tableExists(TABLE):
+        set_table_properties(spark, TABLE, {SOURCE_PROPERTY: source, CHECKPOINT_PROPERTY: checkpoint})
     return current_similar_films(spark)
 
 
