@@ -138,3 +138,30 @@ def test_path_estimate_is_exact_when_every_vertex_is_a_source(spark):
     row = links.link_path_metrics_estimate(spark, small).first()
     assert (row.sources, row.reachable_pairs, row.diameter_lower_bound) == (len(vertices), pairs, top)
     assert row.avg_path_length == pytest.approx(total / pairs)
+
+
+def test_raw_fixed_width_files(spark, sf001):
+    import struct
+
+    from conftest import scratch_dir
+
+    from vellum.sources.binary import decode_blocks, read_fixed_width
+
+    folder = scratch_dir()
+    # 25 made-up little-endian (int, float) records and 3 stray bytes, read in 40-byte slices.
+    with open(f"{folder}/pairs.bin", "wb") as handle:
+        handle.write(b"".join(struct.pack("<if", n, n**0.5) for n in range(5, 130, 5)) + b"\x01\x02\x03")
+    rows = read_fixed_width(spark, f"{folder}/pairs.bin", (("n", "i4"), ("root", "f4")), "little", split_bytes=40)
+    got = rows.orderBy("record_no").collect()
+    assert [r.n for r in got] == list(range(5, 130, 5)) and [r.record_no for r in got] == list(range(25))
+    assert got[-1].root == pytest.approx(11.180339813232422)
+    # Rebuild the raw edge files from the stored blocks and read them back directly.
+    blocks = spark.read.parquet(f"{sf001}/edge_blocks.parquet").orderBy("file_name", "byte_offset").collect()
+    for block in blocks:
+        with open(f"{folder}/{block.file_name}", "ab") as handle:
+            handle.write(bytes(block.payload))
+    direct = read_fixed_width(spark, f"{folder}/edges-*.bin", split_bytes=10_000)
+    direct = direct.selectExpr("substring_index(file_name, '/', -1) AS file_name", "record_no", "src", "dst")
+    stored = decode_blocks(spark.read.parquet(f"{sf001}/edge_blocks.parquet"))
+    assert direct.count() == stored.count()
+    assert direct.exceptAll(stored).count() == 0
