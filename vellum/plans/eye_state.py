@@ -271,7 +271,7 @@ def eye_state_feature_importance(spark: SparkSession, data_dir: str) -> DataFram
 # --- support vector machines ----------------------------------------------------
 
 GAMMA = 1.0 / len(CHANNELS)
-RFF_COMPONENTS = 300
+RFF_COMPONENTS = 500
 
 
 def _svm_sets(spark: SparkSession, data_dir: str, kernel: str) -> tuple[DataFrame, DataFrame]:
