@@ -15,22 +15,25 @@ from pyspark.sql import functions as F
 from vellum.session import checkpoint_dir
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, keep_partitioning: bool = True) -> DataFrame:
     """Materialise ``df`` to the checkpoint folder and return a DataFrame reading it.
 
     The data is cached first so that computing it and writing the checkpoint
-    is a single pass; the cache is released once the checkpoint exists.  The
-    result keeps ``df``'s partitioning, so later joins on the same key do not
-    shuffle again.
+    is a single pass; the cache is released once the checkpoint exists.
+
+    With ``keep_partitioning`` the result keeps ``df``'s partitioning, so
+    later joins on the same key do not shuffle again.  A checkpoint records
+    the partitioning of the plan that produced it, but an adaptive plan
+    reports none, so that materialisation runs with a fixed plan.  Use it
+    only for plans whose joins are already co-partitioned or broadcast (the
+    fixed plan has no adaptive skew splitting); other state keeps adaptive
+    execution and gives up the recorded partitioning.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    # A checkpoint records the partitioning of the plan that produced it, but
-    # an adaptive plan reports none; materialise with a fixed plan so that
-    # joins on the same key later reuse the partitioning instead of
-    # shuffling both sides again.
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    if keep_partitioning:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         cached = df.persist(StorageLevel.MEMORY_AND_DISK)
         saved = cached.checkpoint(eager=True)
@@ -40,6 +43,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return saved
 
 
+def adaptive_cut(df: DataFrame) -> DataFrame:
+    """:func:`cut_lineage` keeping adaptive execution (and its skew splitting) for ``df``'s plan."""
+    return cut_lineage(df, keep_partitioning=False)
+
+
 BROADCAST_ROWS = 2_000_000
 
 
