@@ -330,6 +330,23 @@ def _bits(index: str, word: int) -> Column:
     )
 
 
+def dense_index(df: DataFrame, key: str, name: str = "index") -> DataFrame:
+    """Number the distinct rows of ``df`` 0..n-1 in ``key`` order within hash buckets.
+
+    Rows are numbered inside hash buckets (one window per bucket) and each
+    bucket is offset by the sizes of the buckets before it, taken from a table
+    with one row per bucket.  No step sees more than one bucket's rows.
+    """
+    buckets = _shuffle_partitions(df)
+    tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    local = tagged.withColumn("_r", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1)
+    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    numbered = local.join(F.broadcast(offsets), "_bucket")
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_r")).cast("long").alias(name))
+
+
 def bfs_distance_stats(
     edges: DataFrame,
     sources: DataFrame,
@@ -349,10 +366,7 @@ def bfs_distance_stats(
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(F.col("src") != F.col("dst")).distinct()
     index = index_edges(e, (), _shuffle_partitions(e))
-    numbered = sources.select("node").distinct()
-    numbered = cut_lineage(
-        numbered.withColumn("_b", F.row_number().over(Window.orderBy("node")) - 1)
-    )
+    numbered = cut_lineage(dense_index(sources.select("node").distinct(), "node", "_b"))
     total_sources = numbered.count()
     pairs, dist_sum, diameter = 0, 0, 0
     for start in range(0, total_sources, batch):
