@@ -169,5 +169,5 @@ def test_raw_fixed_width_files(spark, sf001):
 
 def test_dense_index_numbers_every_row_once(spark):
     ids = spark.range(0, 3000, 3).withColumnRenamed("id", "node")
-    got = sorted(r.index for r in G.dense_index(ids, "node").collect())
+    got = sorted(r["index"] for r in G.dense_index(ids, "node").collect())
     assert got == list(range(1000))
