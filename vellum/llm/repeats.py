@@ -27,6 +27,7 @@ WINDOW_WORDS = 35
 ANNOUNCED_BYTES = 8 << 20
 
 _PLACES = "bucket int, hashes binary, docs binary, counts binary, places binary"
+_PACKED = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("hashes", "docs", "counts", "places"))])
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,13 +73,17 @@ def _announce(size: int, buckets: int):
                     own = single[ends[b - 1] if b else 0 : ends[b]]
                     more = shared[shared_ends[b - 1] if b else 0 : shared_ends[b]]
                     out.append(_places(int(b), hashes[own].tobytes() + more.tobytes(), docs[own], places[own]))
-                yield pa.RecordBatch.from_pylist(out, pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("hashes", "docs", "counts", "places"))]))
+                yield pa.RecordBatch.from_pylist(out, _PACKED)
 
     return run
 
 
-def _count(bucket: pa.Table) -> pa.Table:
-    """The places in one bucket whose hash was announced twice, or by a task that has it twice."""
+def _count(bucket: pa.Table, buckets: int) -> pa.Table:
+    """The places in one bucket whose hash was announced twice, or by a task that has it twice.
+
+    They leave in as many rows as there are buckets at most, each for the texts
+    with the same remainder of their keys.
+    """
     docs, places, hashes, shared = [], [], [], []
     known_docs, known_places = [], []
     for row in bucket.to_batches():
@@ -104,12 +109,27 @@ def _count(bucket: pa.Table) -> pa.Table:
                 hit = twice[np.minimum(np.searchsorted(twice, found), len(twice) - 1)] == found
                 known_docs.append(doc[hit])
                 known_places.append(place[hit])
-    docs = np.concatenate(known_docs) if known_docs else np.empty(0, np.int64)
-    places = np.concatenate(known_places) if known_places else np.empty(0, np.int64)
-    order = np.lexsort((places, docs))
-    docs, counts = _runs(docs[order])
-    parts = np.split(places[order], np.cumsum(counts)[:-1]) if len(docs) else []
-    return pa.table({"key": pa.array(docs, pa.int64()), "places": pa.array([pack(p) for p in parts], pa.binary())})
+    docs, places = np.concatenate(known_docs), np.concatenate(known_places)
+    return pa.Table.from_pylist([_places(int(d), None, docs[own], places[own]) for d, own in _split(docs % buckets)], _PACKED)
+
+
+def _split(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value with the positions that have it."""
+    order = np.argsort(values, kind="stable")
+    distinct, counts = _runs(values[order])
+    return zip(distinct, np.split(order, np.cumsum(counts)[:-1]) if len(counts) else [], strict=True)
+
+
+def _merge(texts: pa.Table) -> pa.Table:
+    """All repeated places of each text."""
+    docs, places = [], []
+    for batch in texts.to_batches():
+        for doc, count, place in zip(*(batch.column(n) for n in ("docs", "counts", "places")), strict=True):
+            docs.append(np.repeat(unpack(doc.as_buffer()), unpack(count.as_buffer())))
+            places.append(unpack(place.as_buffer()))
+    docs, places = np.concatenate(docs), np.concatenate(places)
+    found = [(int(d), pack(np.sort(places[own]))) for d, own in _split(docs)]
+    return pa.table({"key": pa.array([d for d, _ in found], pa.int64()), "places": pa.array([p for _, p in found], pa.binary())})
 
 
 def _remove(size: int):
@@ -120,8 +140,8 @@ def _remove(size: int):
                 words = words_of(texts)
                 starts = [np.empty(0, np.int64)]
                 for r in range(texts.rows):
-                    for packed in found[texts.first + r].as_py() or ():
-                        starts.append(unpack(packed) + words.offsets[r])
+                    if (packed := found[texts.first + r]).is_valid:
+                        starts.append(unpack(packed.as_buffer()) + words.offsets[r])
                 removed = covered(np.concatenate(starts), size, len(words.starts))
                 yield _without(batch, texts, words, removed)
 
@@ -178,15 +198,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(key_of(id_column).alias("key"), F.col(text_column).alias("text"))
-    places = (
+    repeated = (
         keyed.mapInArrow(_announce(size, buckets), _PLACES)
         .groupBy("bucket")
-        .applyInArrow(_count, "key long, places binary")
-        .groupBy("key")
-        .agg(F.collect_list("places").alias("places"))
+        .applyInArrow(lambda bucket: _count(bucket, buckets), _PLACES)
+        .groupBy("bucket")
+        .applyInArrow(_merge, "key long, places binary")
     )
     return (
-        keyed.join(places, "key", "left")
+        keyed.join(repeated, "key", "left")
         .select("key", "text", "places")
         .mapInArrow(_remove(size), "key long, n_words long, n_removed long, removed array<struct<start int, end int>>, kept_text string")
         .select(id_of("key").alias(id_column), "n_words", "n_removed", "removed", "kept_text")
