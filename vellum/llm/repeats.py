@@ -85,7 +85,7 @@ def _count(bucket: pa.Table, buckets: int) -> pa.Table:
     with the same remainder of their keys.
     """
     docs, places, hashes, shared = [], [], [], []
-    known_docs, known_places = [], []
+    known_docs, known_places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for row in bucket.to_batches():
         columns = [row.column(n) for n in ("hashes", "docs", "counts", "places")]
         for found, doc, count, place in zip(*columns, strict=True):
