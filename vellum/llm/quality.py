@@ -24,7 +24,7 @@ PLACES = 1 << 16
 #: Most trusted texts to learn from; which ones depends on a hash of the id.
 TRUSTED_ROWS = 20_000
 #: A text below this mean log-likelihood ratio is not kept.
-THRESHOLD = -0.1
+THRESHOLD = -0.12
 #: Trusted counts that every place starts with, as many as the raw model expects there.
 PRIOR = 5.0
 
