@@ -41,7 +41,7 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self._halves: dict[int, tuple[int, int] | None] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[tuple[int, int], bool] = {}
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for single bytes and tokens that merging never makes."""
@@ -70,12 +70,10 @@ class Vocabulary:
         that consumed either of them; of equal ranks the left pair goes first.
         """
         key = (left, right)
-        if key in self._pairs:
-            return self._pairs[key]
         ranks, tokens = self.ranks, self.tokens
         never = len(tokens)
-        left_used, right_used, result = never, never, True
-        while True:
+        left_used, right_used, result = never, never, self.made(right)
+        while result:
             joined = ranks.get(tokens[left] + tokens[right], never)
             if joined < left_used and joined < never and joined <= right_used:
                 result = False
@@ -87,9 +85,9 @@ class Vocabulary:
                 left_used, left = left, self.halves(left)[1]
             else:
                 right_used, right = right, self.halves(right)[0]
-        if len(self._pairs) >= REMEMBERED:
-            self._pairs.clear()
-        self._pairs[key] = result
+        if len(self.pairs) >= REMEMBERED:
+            self.pairs.clear()
+        self.pairs[key] = result
         return result
 
 
@@ -100,20 +98,32 @@ class Prefixes:
         self.vocabulary, self.data, self.last = vocabulary, b"", []
         self.append(data)
 
-    def _next(self, end: int) -> int:
-        """The last token of the first ``end`` bytes."""
-        words, data, last = self.vocabulary, self.data, self.last
-        for start in range(max(0, end - words.longest), end):
-            token = words.ranks.get(data[start:end])
-            if token is not None and words.made(token) and (start == 0 or words.can_follow(last[start - 1], token)):
-                return token
-        raise ValueError(f"byte {data[end - 1]} is not in the vocabulary")
-
     def append(self, more: bytes) -> None:
         """Add bytes at the end."""
         self.data += more
-        for end in range(len(self.last) + 1, len(self.data) + 1):
-            self.last.append(self._next(end))
+        self._extend(len(self.data))
+
+    def _extend(self, until: int) -> None:
+        """Find the last tokens of the prefixes up to ``until`` bytes."""
+        words, data, last = self.vocabulary, self.data, self.last
+        rank, pair, longest = words.ranks.get, words.pairs.get, words.longest
+        for end in range(len(last) + 1, until + 1):
+            for start in range(end - longest if end > longest else 0, end):
+                token = rank(data[start:end])
+                if token is None:
+                    continue
+                if start:
+                    left = last[start - 1]
+                    valid = pair((left, token))
+                    if valid is None:
+                        valid = words.can_follow(left, token)
+                else:
+                    valid = words.made(token)
+                if valid:
+                    last.append(token)
+                    break
+            else:
+                raise ValueError(f"byte {data[end - 1]} is not in the vocabulary")
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in place of bytes start .. end; returns how many prefixes were worked out."""
@@ -122,9 +132,8 @@ class Prefixes:
         self.last = old[:start]
         agree = 0
         for place in range(start, len(self.data)):
-            token = self._next(place + 1)
-            self.last.append(token)
-            agree = agree + 1 if place >= start + len(new) and old[place - shift] == token else 0
+            self._extend(place + 1)
+            agree = agree + 1 if place >= start + len(new) and old[place - shift] == self.last[-1] else 0
             if agree >= self.vocabulary.longest:
                 self.last += old[place - shift + 1 :]
                 return place + 1 - start
