@@ -30,7 +30,7 @@ from vellum.llm.frames import id_of, key_of
 #: Texts are split at these patterns first; each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Remembered pieces of text, and remembered pairs of tokens, in a worker.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 
 
 class Vocabulary:
@@ -40,26 +40,22 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines()) if token}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
-        self._halves: dict[int, tuple[int, int] | None] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-
-    def halves(self, token: int) -> tuple[int, int] | None:
-        """The two tokens whose merge makes this one; None for single bytes and tokens that merging never makes."""
-        if token not in self._halves:
-            parts = [self.ranks[bytes([b])] for b in self.tokens[token]]
-            while len(parts) > 2:
-                joined = [self.ranks.get(self.tokens[a] + self.tokens[b], token) for a, b in zip(parts, parts[1:], strict=False)]
-                least = min(joined)
-                if least >= token:
-                    break
-                at = joined.index(least)
-                parts[at : at + 2] = [least]
-            self._halves[token] = tuple(parts) if len(parts) == 2 else None
-        return self._halves[token]
-
-    def made(self, token: int) -> bool:
-        """Whether merging bytes can make this token."""
-        return len(self.tokens[token]) == 1 or self.halves(token) is not None
+        #: The two tokens whose merge makes a token: itself twice for single bytes, None if merging never makes it.
+        self.halves = {rank: self._halves(rank) for rank in self.tokens}
+
+    def _halves(self, token: int) -> tuple[int, int] | None:
+        parts = [self.ranks[bytes([b])] for b in self.tokens[token]]
+        if len(parts) == 1:
+            return token, token
+        while len(parts) > 2:
+            joined = [self.ranks.get(self.tokens[a] + self.tokens[b], token) for a, b in zip(parts, parts[1:], strict=False)]
+            least = min(joined)
+            if least >= token:
+                return None
+            at = joined.index(least)
+            parts[at : at + 2] = [least]
+        return parts[0], parts[1]
 
     def can_follow(self, left: int, right: int) -> bool:
         """Whether the bytes of both tokens, put together, are encoded as just these two.
@@ -69,27 +65,26 @@ class Vocabulary:
         border.  These would have merged if their rank came before the merges
         that consumed either of them; of equal ranks the left pair goes first.
         """
-        key = (left, right)
-        ranks, tokens = self.ranks, self.tokens
-        never = len(tokens)
-        left_used, right_used, result = never, never, self.made(right)
-        while result:
-            joined = ranks.get(tokens[left] + tokens[right], never)
-            if joined < left_used and joined < never and joined <= right_used:
-                result = False
-                break
-            single_left, single_right = len(tokens[left]) == 1, len(tokens[right]) == 1
-            if single_left and single_right:
-                break
-            if not single_left and (single_right or left > right):
-                left_used, left = left, self.halves(left)[1]
-            else:
-                right_used, right = right, self.halves(right)[0]
         if len(self.pairs) >= REMEMBERED:
             self.pairs.clear()
-        self.pairs[key] = result
+        self.pairs[left, right] = result = self.halves[right] is not None and self._stay_apart(left, right)
         return result
 
+    def _stay_apart(self, left: int, right: int) -> bool:
+        rank, tokens, halves = self.ranks.get, self.tokens, self.halves
+        left_used = right_used = len(tokens)
+        while True:
+            joined = rank(tokens[left] + tokens[right])
+            if joined is not None and joined < left_used and joined <= right_used:
+                return False
+            inner_left, inner_right = halves[left][1], halves[right][0]
+            if inner_left != left and (left > right or inner_right == right):
+                left_used, left = left, inner_left
+            elif inner_right != right:
+                right_used, right = right, inner_right
+            else:
+                return True
+
 
 class Prefixes:
     """A byte string with the last token of each of its prefixes."""
@@ -118,7 +113,7 @@ class Prefixes:
                     if valid is None:
                         valid = words.can_follow(left, token)
                 else:
-                    valid = words.made(token)
+                    valid = words.halves[token] is not None
                 if valid:
                     last.append(token)
                     break
