@@ -32,8 +32,9 @@ def made_up(rng, n):
 def test_same_as_library(vocabulary, library):
     rng = random.Random(4)
     encoder = Encoder(vocabulary)
-    for text in [made_up(rng, rng.randrange(80)) for _ in range(1500)] + ["a" * 3000, " " * 500, "ab" * 1000, "<|endoftext|>"]:
-        assert encoder.encode(text) == library.encode_ordinary(text)
+    texts = [made_up(rng, rng.randrange(80)) for _ in range(1500)] + ["a" * 3000, " " * 500, "ab" * 1000, "<|endoftext|>", ""]
+    for part in (texts[:700], texts[700:]):
+        assert encoder.encode(part) == [library.encode_ordinary(t) for t in part]
 
 
 def test_appends_and_edits(vocabulary):

@@ -17,6 +17,7 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -40,7 +41,7 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines()) if token}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         #: The two tokens whose merge makes a token: itself twice for single bytes, None if merging never makes it.
         self.halves = {rank: self._halves(rank) for rank in self.tokens}
 
@@ -67,7 +68,7 @@ class Vocabulary:
         """
         if len(self.pairs) >= REMEMBERED:
             self.pairs.clear()
-        self.pairs[left, right] = result = self.halves[right] is not None and self._stay_apart(left, right)
+        self.pairs[left << 32 | right] = result = self.halves[right] is not None and self._stay_apart(left, right)
         return result
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -109,7 +110,7 @@ class Prefixes:
                     continue
                 if start:
                     left = last[start - 1]
-                    valid = pair((left, token))
+                    valid = pair(left << 32 | token)
                     if valid is None:
                         valid = words.can_follow(left, token)
                 else:
@@ -134,6 +135,12 @@ class Prefixes:
                 return place + 1 - start
         return len(self.data) - start
 
+    def become(self, data: bytes) -> None:
+        """Change to another byte string; prefixes in common stay as they are."""
+        same = len(commonprefix((self.data, data)))
+        self.data, self.last = data, self.last[:same]
+        self._extend(len(data))
+
     def tokens(self) -> list[int]:
         """The encoding of all bytes."""
         out, end = [], len(self.data)
@@ -151,18 +158,24 @@ class Encoder:
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def piece(self, piece: str) -> tuple[int, ...]:
-        data = piece.encode()
-        whole = self.vocabulary.ranks.get(data)
-        found = (whole,) if whole is not None else tuple(Prefixes(self.vocabulary, data).tokens())
+    def learn(self, pieces: set[str]) -> None:
+        """Encode new pieces in order, so that each goes on from the prefix it shares with the one before."""
+        walk = Prefixes(self.vocabulary)
+        for piece in sorted(pieces - self.known.keys()):
+            data = piece.encode()
+            whole = self.vocabulary.ranks.get(data)
+            if whole is None:
+                walk.become(data)
+            self.known[piece] = tuple(walk.tokens()) if whole is None else (whole,)
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The token ids of each text."""
+        split = [self.split(t) for t in texts]
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        self.known[piece] = found
-        return found
-
-    def encode(self, text: str) -> list[int]:
+        self.learn(set(chain.from_iterable(split)))
         known = self.known
-        return list(chain.from_iterable([known.get(p) or self.piece(p) for p in self.split(text)]))
+        return [list(chain.from_iterable([known[p] for p in pieces])) for pieces in split]
 
 
 @lru_cache(maxsize=2)
@@ -193,7 +206,7 @@ def encode(docs: DataFrame, vocabulary: str | Path, id_column: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(file)
         for batch in _parts(batches):
-            found = [np.array(encoder.encode(t or ""), np.int32) for t in batch.column(1).to_pylist()]
+            found = [np.array(f, np.int32) for f in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])])
             tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found)))
             yield _with(batch.select([0]), "tokens", tokens)
