@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import archive, leaks, quality, repeats, secrets, set_join, tokens, urls
+from vellum.llm import archive, language, leaks, quality, repeats, secrets, set_join, tokens, toxicity, urls
 from vellum.session import fresh_dir
 
 #: The vocabulary file that texts are encoded with, in the folder TOKENIZER_DIR names.
@@ -59,6 +59,14 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out to measure the model on."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    found = toxicity.score_toxicity(table(spark, data_dir, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents and decode them again."""
     path = vocabulary_path()
@@ -82,6 +90,11 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(table(spark, data_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict", "mined")
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page; words are learned from the documents whose language is known."""
+    return language.identify_languages(table(spark, data_dir, "pages"), table(spark, data_dir, "documents").select("text", "lang"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document, by the patterns and by who else has them."""
     found = secrets.find_secrets(table(spark, data_dir, "documents"))
