@@ -29,7 +29,9 @@ from vellum.llm.frames import id_of, key_of, pack, saved, unpack
 from vellum.llm.words import Texts, mix, texts_of, words_of
 
 CELLS = 3
-SKETCH_BITS = 1024
+#: A sketch has at least this many bits, and at least SKETCH_SHARE for each member.
+LEAST_SKETCH = 256
+SKETCH_SHARE = 4
 #: Sets that share no signature stay out of the comparison by a filter with so many places.
 SLOTS = 1 << 22
 
@@ -182,16 +184,18 @@ def _contents(words_each: int, wanted: np.ndarray):
                 chosen = np.zeros(texts.rows, bool)
                 chosen[rows] = True
                 member = chosen[sets.rows]
-                place = np.cumsum(chosen) - 1
-                bits = np.zeros(len(rows) * SKETCH_BITS, np.uint8)
-                np.add.at(bits, place[sets.rows[member]] * SKETCH_BITS + (mix(sets.hashes[member] + np.uint64(3)) % np.uint64(SKETCH_BITS)).astype(np.int64), np.uint8(1))
+                place = (np.cumsum(chosen) - 1)[sets.rows[member]]
+                widths = 1 << np.ceil(np.log2(np.maximum(sets.sizes[rows] * SKETCH_SHARE, LEAST_SKETCH))).astype(np.int64)
+                edges = np.concatenate([[0], np.cumsum(widths)])
+                bits = np.zeros(edges[-1], np.uint8)
+                np.add.at(bits, edges[place] + (mix(sets.hashes[member] + np.uint64(3)) % widths[place].astype(np.uint64)).astype(np.int64), np.uint8(1))
                 sketch = np.packbits(bits & 1).view(np.int64)
                 offsets = np.concatenate([[0], np.cumsum(sets.sizes[rows])])
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(sets.ids[rows]),
                         pa.array(sets.sizes[rows], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(sketch)),
+                        pa.ListArray.from_arrays(pa.array(edges // 64, pa.int32()), pa.array(sketch)),
                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(sets.hashes[member].view(np.int64))),
                     ],
                     ["shingles_id", "size", "sketch", "shingles"],
@@ -200,24 +204,41 @@ def _contents(words_each: int, wanted: np.ndarray):
     return run
 
 
-def _links(pairs: DataFrame, contents: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough."""
-    sets = contents.select("shingles_id", "size", "shingles")
-    left = sets.toDF("a", "a_size", "a_shingles")
-    right = sets.toDF("b", "b_size", "b_shingles")
-    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return pairs.join(left, "a").join(right, "b").where(common * (100 + similarity) >= similarity * (F.col("a_size") + F.col("b_size"))).select("a", "b")
-
-
 def _may_link(a: str, b: str, similarity: int) -> Column:
     """False where sizes or sketches show that two sets differ too much.
 
     Bit i of a sketch tells whether the number of members hashed to i is odd,
-    so sketches differ in no more bits than the sets in members.
+    so sketches differ in no more bits than the sets in members.  The sketch of
+    the larger set may be twice as long; its halves are then laid over each
+    other.
+    """
+    def halved(x: Column) -> Column:
+        half = (F.size(x) / 2).cast("int")
+        return F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+
+    x, y = F.col(f"{a}sketch"), F.col(f"{b}sketch")
+    x, y = F.when(F.size(x) > F.size(y), halved(x)).otherwise(x), F.when(F.size(y) > F.size(x), halved(y)).otherwise(y)
+    apart = F.aggregate(F.zip_with(x, y, lambda p, q: F.coalesce(F.bit_count(p.bitwiseXOR(q)), F.lit(0))), F.lit(0), lambda s, n: s + n)
+    small, large = F.least(f"{a}size", f"{b}size"), F.greatest(f"{a}size", f"{b}size")
+    return F.when(small * 100 < large * similarity, False).otherwise(apart * (100 + similarity) <= (small + large) * (100 - similarity))
+
+
+def _links(pairs: DataFrame, contents: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) of sets that are similar enough.
+
+    Sizes and sketches go first; whole sets are fetched only for pairs that pass.
     """
-    total = F.col(f"{a}.size") + F.col(f"{b}.size")
-    apart = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    return (F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * similarity) & (apart * (100 + similarity) <= total * (100 - similarity))
+    short = contents.select("shingles_id", "size", "sketch")
+    likely = pairs.join(short.toDF("a", "a_size", "a_sketch"), "a").join(short.toDF("b", "b_size", "b_sketch"), "b").where(_may_link("a_", "b_", similarity))
+    sets = contents.select("shingles_id", "shingles")
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    return (
+        likely.select("a", "b", "a_size", "b_size")
+        .join(sets.toDF("a", "a_shingles"), "a")
+        .join(sets.toDF("b", "b_shingles"), "b")
+        .where(common * (100 + similarity) >= similarity * (F.col("a_size") + F.col("b_size")))
+        .select("a", "b")
+    )
 
 
 def near_duplicates(
@@ -275,7 +296,7 @@ def near_duplicates(
         (F.col("a.sign") == F.col("b.sign"))
         & (F.col("a.component") != F.col("b.component"))
         & ((F.col("b.component") == F.col("b.main")) | (F.col("a.shingles_id") < F.col("b.shingles_id")))
-        & _may_link("a", "b", similarity),
+        & _may_link("a.", "b.", similarity),
     ).select(F.col("a.shingles_id").alias("a"), F.col("b.shingles_id").alias("b"))
     more = _links(pairs.distinct(), contents, similarity)
     found = components(links.union(more))
