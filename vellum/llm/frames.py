@@ -10,6 +10,7 @@ from vellum.session import fresh_dir
 
 #: Stands for a null id inside the operators, so that such rows are kept and joined like others.
 NULL_KEY = -(1 << 63)
+_DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def key_of(column: str) -> Column:
@@ -26,11 +27,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps then read a small finished table instead of repeating the work,
-    and a lost executor costs nothing of it.
+    and a lost executor costs nothing of it.  Nothing reads the shuffle files of
+    the write again, so Spark is told to delete them at once.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    before = spark.conf.get(_DELETE_SHUFFLES, "false")
+    spark.conf.set(_DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DELETE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def pack(values: np.ndarray) -> bytes:

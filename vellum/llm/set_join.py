@@ -30,7 +30,7 @@ from vellum.llm.words import Texts, mix, texts_of, words_of
 
 CELLS = 3
 #: A sketch has at least this many bits, and at least SKETCH_SHARE for each member.
-LEAST_SKETCH = 256
+LEAST_SKETCH = 512
 SKETCH_SHARE = 4
 #: Sets that share no signature stay out of the comparison by a filter with so many places.
 SLOTS = 1 << 22
@@ -190,15 +190,19 @@ def _contents(words_each: int, wanted: np.ndarray):
                 bits = np.zeros(edges[-1], np.uint8)
                 np.add.at(bits, edges[place] + (mix(sets.hashes[member] + np.uint64(3)) % widths[place].astype(np.uint64)).astype(np.int64), np.uint8(1))
                 sketch = np.packbits(bits & 1).view(np.int64)
+                owner, word = np.repeat(np.arange(len(rows)), widths // 64), np.arange(len(sketch)) - np.repeat(edges[:-1] // 64, widths // 64)
+                short = np.zeros((len(rows), LEAST_SKETCH // 64), np.int64)
+                np.bitwise_xor.at(short, (owner, word % (LEAST_SKETCH // 64)), sketch)
                 offsets = np.concatenate([[0], np.cumsum(sets.sizes[rows])])
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(sets.ids[rows]),
                         pa.array(sets.sizes[rows], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * (LEAST_SKETCH // 64), pa.int32()), pa.array(short.ravel())),
                         pa.ListArray.from_arrays(pa.array(edges // 64, pa.int32()), pa.array(sketch)),
                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(sets.hashes[member].view(np.int64))),
                     ],
-                    ["shingles_id", "size", "sketch", "shingles"],
+                    ["shingles_id", "size", "short", "sketch", "shingles"],
                 )
 
     return run
@@ -210,7 +214,8 @@ def _may_link(a: str, b: str, similarity: int) -> Column:
     Bit i of a sketch tells whether the number of members hashed to i is odd,
     so sketches differ in no more bits than the sets in members.  The sketch of
     the larger set may be twice as long; its halves are then laid over each
-    other.
+    other.  Folded down to LEAST_SKETCH bits, a sketch is short enough to go with
+    every signature and still tells most sets apart.
     """
     def halved(x: Column) -> Column:
         half = (F.size(x) / 2).cast("int")
@@ -228,8 +233,8 @@ def _links(pairs: DataFrame, contents: DataFrame, similarity: int) -> DataFrame:
 
     Sizes and sketches go first; whole sets are fetched only for pairs that pass.
     """
-    short = contents.select("shingles_id", "size", "sketch")
-    likely = pairs.join(short.toDF("a", "a_size", "a_sketch"), "a").join(short.toDF("b", "b_size", "b_sketch"), "b").where(_may_link("a_", "b_", similarity))
+    sketches = contents.select("shingles_id", "size", "sketch")
+    likely = pairs.join(sketches.toDF("a", "a_size", "a_sketch"), "a").join(sketches.toDF("b", "b_size", "b_sketch"), "b").where(_may_link("a_", "b_", similarity))
     sets = contents.select("shingles_id", "shingles")
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return (
@@ -274,7 +279,7 @@ def near_duplicates(
     wanted = np.zeros(SLOTS, bool)
     wanted[groups.select(F.col("shingles_id").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
     contents = saved(
-        texts.mapInArrow(_contents(words_each, wanted), "shingles_id long, size long, sketch array<long>, shingles array<long>").dropDuplicates(["shingles_id"]),
+        texts.mapInArrow(_contents(words_each, wanted), "shingles_id long, size long, short array<long>, sketch array<long>, shingles array<long>").dropDuplicates(["shingles_id"]),
         "similar-candidates",
     )
 
@@ -289,7 +294,7 @@ def near_duplicates(
     )
     sizes = labelled.groupBy("sign", "component").count()
     main = sizes.groupBy("sign").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    open_groups = labelled.join(main, "sign").join(contents.select("shingles_id", "size", "sketch"), "shingles_id")
+    open_groups = labelled.join(main, "sign").join(contents.select("shingles_id", "size", F.col("short").alias("sketch")), "shingles_id")
     a, b = open_groups.where("component != main").alias("a"), open_groups.alias("b")
     pairs = a.join(
         b,
