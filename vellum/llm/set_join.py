@@ -172,8 +172,8 @@ def _meet(bucket: pa.Table) -> pa.Table:
     return pa.table({"sign": np.concatenate(settled_signs), "shingles_id": np.concatenate(settled_sets)})
 
 
-def _contents(words_each: int, wanted: np.ndarray):
-    """The shingles of the sets that may have a signature in common with another, once a task's group."""
+def _contents(words_each: int, wanted: np.ndarray, columns: list[str]):
+    """Sizes, sketches or shingles of the sets that pass a filter, once for each group of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,7 +194,7 @@ def _contents(words_each: int, wanted: np.ndarray):
                 short = np.zeros((len(rows), LEAST_SKETCH // 64), np.int64)
                 np.bitwise_xor.at(short, (owner, word % (LEAST_SKETCH // 64)), sketch)
                 offsets = np.concatenate([[0], np.cumsum(sets.sizes[rows])])
-                yield pa.RecordBatch.from_arrays(
+                found = pa.RecordBatch.from_arrays(
                     [
                         pa.array(sets.ids[rows]),
                         pa.array(sets.sizes[rows], pa.int64()),
@@ -204,6 +204,7 @@ def _contents(words_each: int, wanted: np.ndarray):
                     ],
                     ["shingles_id", "size", "short", "sketch", "shingles"],
                 )
+                yield found.select(columns)
 
     return run
 
@@ -228,21 +229,32 @@ def _may_link(a: str, b: str, similarity: int) -> Column:
     return F.when(small * 100 < large * similarity, False).otherwise(apart * (100 + similarity) <= (small + large) * (100 - similarity))
 
 
-def _links(pairs: DataFrame, contents: DataFrame, similarity: int) -> DataFrame:
+def _table(texts: DataFrame, words_each: int, ids: DataFrame, columns: str, name: str) -> DataFrame:
+    """One row for each of the sets whose ids are given (and some more, as the filter is of fixed size)."""
+    wanted = np.zeros(SLOTS, bool)
+    slots = ids.select(F.col(ids.columns[0]).bitwiseAND(SLOTS - 1).cast("int").alias("slot")).distinct()
+    wanted[slots.toPandas()["slot"].to_numpy(np.int64)] = True
+    names = [c.split()[0] for c in columns.split(", ")]
+    return saved(texts.mapInArrow(_contents(words_each, wanted, names), columns).dropDuplicates(["shingles_id"]), name)
+
+
+def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words_each: int, similarity: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough.
 
     Sizes and sketches go first; whole sets are fetched only for pairs that pass.
     """
-    sketches = contents.select("shingles_id", "size", "sketch")
-    likely = pairs.join(sketches.toDF("a", "a_size", "a_sketch"), "a").join(sketches.toDF("b", "b_size", "b_sketch"), "b").where(_may_link("a_", "b_", similarity))
-    sets = contents.select("shingles_id", "shingles")
+    known = sketches.select("shingles_id", "size", "sketch")
+    likely = pairs.join(known.toDF("a", "a_size", "a_sketch"), "a").join(known.toDF("b", "b_size", "b_sketch"), "b").where(_may_link("a_", "b_", similarity))
+    likely = saved(likely.select("a", "b", "a_size", "b_size"), "likely-pairs")
+    ids = likely.select("a").union(likely.select("b"))
+    sets = _table(texts, words_each, ids, "shingles_id long, shingles array<long>", "shingles")
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return (
-        likely.select("a", "b", "a_size", "b_size")
-        .join(sets.toDF("a", "a_shingles"), "a")
+    return saved(
+        likely.join(sets.toDF("a", "a_shingles"), "a")
         .join(sets.toDF("b", "b_shingles"), "b")
         .where(common * (100 + similarity) >= similarity * (F.col("a_size") + F.col("b_size")))
-        .select("a", "b")
+        .select("a", "b"),
+        "similar-sets",
     )
 
 
@@ -276,16 +288,11 @@ def near_duplicates(
         .distinct(),
         "shared-signatures",
     )
-    wanted = np.zeros(SLOTS, bool)
-    wanted[groups.select(F.col("shingles_id").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    contents = saved(
-        texts.mapInArrow(_contents(words_each, wanted), "shingles_id long, size long, short array<long>, sketch array<long>, shingles array<long>").dropDuplicates(["shingles_id"]),
-        "similar-candidates",
-    )
+    sketches = _table(texts, words_each, groups.select("shingles_id"), "shingles_id long, size long, short array<long>, sketch array<long>", "sketches")
 
     one = groups.groupBy("sign").agg(F.min("shingles_id").alias("a"))
     pairs = groups.join(one, "sign").select("a", F.col("shingles_id").alias("b")).where("a != b").distinct()
-    links = saved(_links(pairs, contents, similarity), "similar-sets")
+    links = _links(pairs, sketches, texts, words_each, similarity)
     found = components(links)
 
     labelled = (
@@ -294,7 +301,7 @@ def near_duplicates(
     )
     sizes = labelled.groupBy("sign", "component").count()
     main = sizes.groupBy("sign").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    open_groups = labelled.join(main, "sign").join(contents.select("shingles_id", "size", F.col("short").alias("sketch")), "shingles_id")
+    open_groups = labelled.join(main, "sign").join(sketches.select("shingles_id", "size", F.col("short").alias("sketch")), "shingles_id")
     a, b = open_groups.where("component != main").alias("a"), open_groups.alias("b")
     pairs = a.join(
         b,
@@ -303,7 +310,7 @@ def near_duplicates(
         & ((F.col("b.component") == F.col("b.main")) | (F.col("a.shingles_id") < F.col("b.shingles_id")))
         & _may_link("a.", "b.", similarity),
     ).select(F.col("a.shingles_id").alias("a"), F.col("b.shingles_id").alias("b"))
-    more = _links(pairs.distinct(), contents, similarity)
+    more = _links(pairs.distinct(), sketches, texts, words_each, similarity)
     found = components(links.union(more))
 
     grouped = members.join(found.withColumnRenamed("node", "shingles_id"), "shingles_id", "left").withColumn(
