@@ -30,7 +30,7 @@ from vellum.llm.words import Texts, mix, texts_of, words_of
 
 CELLS = 3
 #: A sketch has at least this many bits, and at least SKETCH_SHARE for each member.
-LEAST_SKETCH = 512
+LEAST_SKETCH = 1024
 SKETCH_SHARE = 4
 #: Sets that share no signature stay out of the comparison by a filter with so many places.
 SLOTS = 1 << 22
