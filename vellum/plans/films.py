@@ -69,11 +69,11 @@ def film_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the film imports and merge them into table ``film_catalog`` by film_id.
 
     Re-running with the same imports, or with imports that only add older
-    versions of a film, leaves the table unchanged.  The table belongs to
-    its import folder: loading another folder starts it afresh.
+    versions of a film, leaves the table unchanged.  Imports from any folder
+    are merged; use a database of its own for another catalogue.
     """
     incoming = current_catalogue(films(spark, data_dir))
-    return upsert_latest(spark, incoming, "film_catalog", ["film_id"], CURRENT_ORDER, source=data_dir.rstrip("/"))
+    return upsert_latest(spark, incoming, "film_catalog", ["film_id"], CURRENT_ORDER)
 
 
 def film_cast_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,23 @@ def _quote(name: str) -> str:
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Drop and recreate table ``name`` holding exactly the rows of ``df``."""
+    """Make table ``name`` hold exactly the rows of ``df``.
+
+    A table with the same columns is re-pointed at the new snapshot in one
+    step and keeps its properties; otherwise it is created anew.
+    """
     location = fresh_dir(spark, f"tables/{name}")
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
+    if not partition_by and spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+        stored = [(f.name, f.dataType) for f in spark.table(name).schema]
+        if stored == [(f.name, f.dataType) for f in df.schema]:
+            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.catalog.createTable(name, path=location, source="parquet")
     if partition_by:
@@ -35,9 +46,6 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: S
     return spark.table(name)
 
 
-SOURCE_PROPERTY = "vellum.source"
-
-
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     """The table's properties, or an empty dict when the table does not exist."""
     if not spark.catalog.tableExists(name):
@@ -84,25 +92,16 @@ def upsert_latest(
     key: Sequence[str],
     order: Sequence[Column | str],
     partition_by: Sequence[str] = (),
-    source: str | None = None,
 ) -> DataFrame:
     """Merge ``incoming`` into table ``name`` keeping the latest row per key.
 
     The merge is idempotent: merging the same rows again, or rows that lose
-    to the stored ones, leaves the table's contents unchanged.  With
-    ``source`` the table remembers where its rows come from; loading from
-    another source starts the table afresh instead of mixing the two.
+    to the stored ones, leaves the table's contents unchanged.
     """
-    exists = spark.catalog.tableExists(name)
-    if exists and source is not None and table_properties(spark, name).get(SOURCE_PROPERTY) != source:
-        exists = False
-    if exists:
+    if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
         current = spark.table(name).select(*incoming.columns)
         merged = latest_per_key(current.unionByName(incoming), key, order)
     else:
         merged = latest_per_key(incoming, key, order)
-    table = replace_table(spark, merged, name, partition_by)
-    if source is not None:
-        set_table_properties(spark, name, {SOURCE_PROPERTY: source})
-    return table
+    return replace_table(spark, merged, name, partition_by)

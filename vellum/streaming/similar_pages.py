@@ -16,13 +16,15 @@ yet processed.
 
 from __future__ import annotations
 
+from hashlib import sha1
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.plans.similar import OK, flatten_pages
 from vellum.session import fresh_dir
-from vellum.sources.catalog import SOURCE_PROPERTY, set_table_properties, table_properties, upsert_latest
-from vellum.sources.tables import SCHEMAS
+from vellum.sources.catalog import replace_table, set_table_properties, table_properties, upsert_latest
+from vellum.sources.tables import SCHEMAS, table_path
 
 TABLE = "similar_films"
 KEY = ["film_id", "page"]
@@ -77,27 +79,36 @@ def current_similar_films(spark: SparkSession, table: str = TABLE) -> DataFrame:
     return flat.select("film_id", "page", "position", "similar_id", "original_title", "popularity", "fetched_at")
 
 
-CHECKPOINT_PROPERTY = "vellum.checkpoint"
+def stream_checkpoint(spark: SparkSession, source: str, table: str = TABLE) -> str:
+    """The folder that records which files of ``source`` are already in ``table``.
+
+    The table names it in a property from before its first batch, so a run that
+    failed is resumed.  A table that is gone takes its progress with it: the
+    next run reads all files again.
+    """
+    name = f"vellum.checkpoint.{sha1(source.encode()).hexdigest()}"
+    known = table_properties(spark, table).get(name)
+    if known:
+        return known
+    if not spark.catalog.tableExists(table):
+        fields = SCHEMAS["similar_pages"]
+        replace_table(spark, spark.createDataFrame([], fields).select(*FETCH_COLUMNS), table)
+    checkpoint = f"{fresh_dir(spark, 'similar_pages_stream')}/checkpoint"
+    set_table_properties(spark, table, {name: checkpoint})
+    return checkpoint
 
 
 def similar_pages_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the saved pages of ``data_dir`` into ``similar_films`` and return its current rows.
 
-    The table records its source folder and the stream checkpoint that fed
-    it.  Running again on the same folder resumes from that checkpoint and
-    merges only files not yet seen; a different folder starts a new table
-    and a new checkpoint.
+    Running again on the same folder merges only files not yet seen.  Pages from
+    any folder are merged into the table; use a database of its own for another
+    data set.  The saved pages may be one file or a folder of part files.
     """
-    source = data_dir.rstrip("/")
-    props = table_properties(spark, TABLE)
-    if props.get(SOURCE_PROPERTY) == source and props.get(CHECKPOINT_PROPERTY):
-        checkpoint = props[CHECKPOINT_PROPERTY]
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {TABLE}")
-        checkpoint = f"{fresh_dir(spark, 'similar_pages_stream')}/checkpoint"
-    ingest(spark, source, checkpoint, file_pattern="similar_pages*.parquet")
-    if spark.catalog.tableExists(TABLE):
-        set_table_properties(spark, TABLE, {SOURCE_PROPERTY: source, CHECKPOINT_PROPERTY: checkpoint})
+    folder, name = table_path(data_dir, "similar_pages").rsplit("/", 1)
+    # A stream reads a single file only through a pattern; this one matches the exact name.
+    source = f"{folder}/{{{name}}}"
+    ingest(spark, source, stream_checkpoint(spark, source))
     return current_similar_films(spark)
 
 
