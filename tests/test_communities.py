@@ -41,6 +41,10 @@ def test_link_communities_cover_vertices(spark, sf001):
     first = result.first()
     assert -0.5 <= first.modularity <= 1
     nodes = links.link_vertex_set(spark, sf001)
-    missing = nodes.join(result, "node", "left_anti").count()
-    loops_only = links.links(spark, sf001).where("src <> dst").selectExpr("explode(array(src, dst)) AS node").distinct()
-    assert missing == nodes.join(loops_only, "node", "left_anti").count()
+    assert result.count() == nodes.count() and nodes.join(result, "node", "left_anti").isEmpty()
+
+
+def test_vertex_with_only_a_loop_is_its_own_community(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (1, 3), (9, 9)], "src long, dst long")
+    found = {r.node: r.community for r in louvain(edges).collect()}
+    assert set(found) == {1, 2, 3, 9} and found[9] == 9 and found[1] == found[2] == found[3]
