@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators.graph import pagerank
-from vellum.session import job_dir
+from vellum.session import fresh_dir
 from vellum.sources.binary import decode_blocks
 from vellum.sources.delimited import write_delimited
 from vellum.sources.tables import read_table
@@ -40,7 +40,7 @@ def pagerank_binary_job(spark: SparkSession, data_dir: str, snapshots: tuple[int
         return spark.createDataFrame([], "iterations int, node_id int, score double")
     vertices = spark.range(0, int(top_id) + 1).select(F.col("id").cast("int").alias("node"))
     _, saved = pagerank(edges, vertices=vertices, iterations=max(snapshots), dangling="drop", snapshots=snapshots)
-    out = job_dir(spark, "pagerank_binary")
+    out = fresh_dir(spark, "pagerank_binary")
     tops = []
     for rounds in snapshots:
         top = (

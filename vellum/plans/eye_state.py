@@ -22,11 +22,11 @@ from vellum.operators.ml import (
     bootstrap_weights as draw_weights,
     covariance_spectrum,
     cross_validate,
-    fold_column,
     linear_svm,
     random_fourier_features,
     split_sides,
     standardize,
+    with_folds,
 )
 from vellum.operators.trees import classify_rows, grow_trees, label_entropy, split_gains
 from vellum.sources.catalog import replace_table
@@ -319,8 +319,8 @@ def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = FOLDS) -
     data allows up to that cap; candidates that differ only beyond the cap
     are the same model and are fitted once.
     """
-    data = assemble(sides(spark, data_dir).where(F.col("side") == "train"), CHANNELS)
-    data = _persisted(data.withColumn("fold", fold_column(data, "reading_id", LABEL, folds)))
+    data = with_folds(sides(spark, data_dir).where(F.col("side") == "train"), "reading_id", LABEL, folds)
+    data = _persisted(assemble(data, CHANNELS))
     fitted: dict[tuple[int, int], float] = {}
     rows = []
     for depth in FOREST_DEPTHS:
@@ -342,7 +342,7 @@ def svm_grid_search(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> D
     """Ten-fold search over kernel and C on standardised training rows with train scores and fit time."""
     train, _, names = _train_test_scaled(spark, data_dir)
     base = train.select("reading_id", LABEL, *names)
-    base = base.withColumn("fold", fold_column(base, "reading_id", LABEL, folds))
+    base = with_folds(base, "reading_id", LABEL, folds)
     rows = []
     for kernel in SVM_KERNELS:
         if kernel == "rbf":

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from vellum.functions.columns import rescale
 from vellum.operators.graph import degree_leaders, in_weight, out_degrees, weighted_degrees
-from vellum.session import job_dir
+from vellum.session import fresh_dir
 from vellum.sources.delimited import read_delimited, write_delimited
 from vellum.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def mail_in_degree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows with a null weight are written to a quarantine folder and count
     nowhere.  Returns the written result read back.
     """
-    out = job_dir(spark, "mail_in_degree")
+    out = fresh_dir(spark, "mail_in_degree")
     edges = mail_edges(spark, data_dir)
     edges.where(F.col("weight").isNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     result = in_weight(edges.where(F.col("weight").isNotNull()), "dst", "weight")
@@ -73,7 +73,7 @@ _LEADERS_SCHEMA = T.StructType(
 
 def _leaders_job(spark: SparkSession, data_dir: str, nodes: str, name: str) -> DataFrame:
     leaders = degree_leaders(mail_edges(spark, data_dir), "src", "dst", "weight", min_weight=5, nodes=nodes)
-    out = f"{job_dir(spark, name)}/leaders"
+    out = f"{fresh_dir(spark, name)}/leaders"
     write_delimited(leaders, out, sep=",", files=1)
     return read_delimited(spark, out, _LEADERS_SCHEMA, sep=",")
 

@@ -25,7 +25,7 @@ ORDER BY major, measure_order
 
 def major_employment_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graduate totals, employed and unemployed per major in two categories, in long form."""
-    majors = read_table(spark, data_dir, "majors")
+    majors = read_table(spark, data_dir, "majors", only={"major_category": CHART_CATEGORIES})
     kept = keep_members(majors, "major_category", CHART_CATEGORIES)
     long = measure_table(kept, ["major"], CHART_MEASURES)
     return long.orderBy("major", "measure_order")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vellum.operators.relational import at_least, ratio_of_sums, top_k
-from vellum.session import job_dir
+from vellum.session import fresh_dir
 from vellum.sources.delimited import read_delimited, write_delimited
 
 NGRAM_SCHEMA = T.StructType(
@@ -51,7 +51,7 @@ def ratio_top(ngrams: DataFrame, k: int = 10, min_occurrences: float = 400, min_
 def ngram_ratio_top10_job(spark: SparkSession, glob: str) -> DataFrame:
     """Read tab-separated n-gram files, rank grams by occurrences per book, write the top ten as TSV."""
     top = ratio_top(read_ngram_files(spark, glob))
-    out = f"{job_dir(spark, 'ngram_ratio_top10')}/result"
+    out = f"{fresh_dir(spark, 'ngram_ratio_top10')}/result"
     write_delimited(top, out, sep="\t", quote=None, files=1)
     schema = T.StructType([T.StructField("gram", T.StringType()), T.StructField("occ_per_book", T.DoubleType())])
     return read_delimited(spark, out, schema, sep="\t", quote=None)

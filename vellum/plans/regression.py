@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators.evaluation import metric_columns
-from vellum.session import job_dir
+from vellum.session import fresh_dir
 from vellum.sources.delimited import write_delimited
 from vellum.sources.tables import read_table
 
@@ -73,7 +73,7 @@ def metrics_long(predictions: DataFrame, run: str = "run_id", fold: str = "fold"
 def regression_eval_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error metrics of the exported runs, also written as a two-column delimited file."""
     metrics = metrics_long(read_table(spark, data_dir, "model_predictions"))
-    out = f"{job_dir(spark, 'regression_eval')}/metrics"
+    out = f"{fresh_dir(spark, 'regression_eval')}/metrics"
     name = F.concat_ws(
         " ",
         F.concat(F.lit("run"), F.col("run_id").cast("string")),

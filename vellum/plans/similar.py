@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 
 from vellum.operators.communities import adjacency, louvain, modularity
 from vellum.operators.graph import drop_reciprocal, path_metrics, vertex_set
+from vellum.operators.iteration import adaptive_cut
 from vellum.plans.films import CURRENT_FILMS_SQL, current_films
-from vellum.session import job_dir
+from vellum.session import fresh_dir
 from vellum.sources.catalog import latest_per_key
 from vellum.sources.delimited import read_delimited, write_delimited
 from vellum.sources.tables import read_table
@@ -23,8 +24,9 @@ OK = 200
 DRAMA = 18
 
 
-def similar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "similar_pages")
+def similar_pages(spark: SparkSession, data_dir: str, **only: int) -> DataFrame:
+    """Saved pages of successful fetches, with these values in the columns named."""
+    return read_table(spark, data_dir, "similar_pages", only={"status": [OK]} | {c: [v] for c, v in only.items()})
 
 
 def flatten_pages(pages: DataFrame, keys: tuple[str, ...] = ("request_id", "film_id", "page")) -> DataFrame:
@@ -89,8 +91,8 @@ EDGE_SCHEMA = T.StructType([T.StructField("source", T.LongType()), T.StructField
 
 def similar_film_graph_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the similar-film graph; write the seeds (quoted CSV) and the edge list (CSV)."""
-    seeds, edges = similarity_graph(current_films(spark, data_dir, with_overview=False), similar_pages(spark, data_dir))
-    out = job_dir(spark, "similar_film_graph")
+    seeds, edges = similarity_graph(current_films(spark, data_dir, with_overview=False), similar_pages(spark, data_dir, page=1))
+    out = fresh_dir(spark, "similar_film_graph")
     write_delimited(seeds.select("film_id", "title"), f"{out}/seeds", sep=",", files=1)
     write_delimited(edges, f"{out}/edges", sep=",", files=1)
     return read_delimited(spark, f"{out}/edges", EDGE_SCHEMA, sep=",")
@@ -119,8 +121,8 @@ WHERE source < target OR NOT EXISTS (SELECT 1 FROM raw b WHERE b.source = e.targ
 
 def similarity_graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertex and edge counts, mean degree, exact diameter and mean shortest-path length of the graph."""
-    _, edges = similarity_graph(current_films(spark, data_dir, with_overview=False), similar_pages(spark, data_dir))
-    edges = edges.select(F.col("source").alias("src"), F.col("target").alias("dst"))
+    _, edges = similarity_graph(current_films(spark, data_dir, with_overview=False), similar_pages(spark, data_dir, page=1))
+    edges = adaptive_cut(edges.select(F.col("source").alias("src"), F.col("target").alias("dst")))
     edge_count = edges.select(F.count(F.lit(1))).scalar()
     metrics = path_metrics(edges, vertex_set(edges))
     return metrics.select(
@@ -134,7 +136,8 @@ def similarity_graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modularity communities of the similar-film graph: vertex count, community count and modularity."""
-    _, edges = similarity_graph(current_films(spark, data_dir, with_overview=False), similar_pages(spark, data_dir))
+    _, edges = similarity_graph(current_films(spark, data_dir, with_overview=False), similar_pages(spark, data_dir, page=1))
+    edges = adaptive_cut(edges)
     assignment = louvain(edges, "source", "target")
     summary = modularity(adjacency(edges, "source", "target"), assignment)
     return summary.select(

@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 # Spark's CSV codec turns quoting off when the quote character is NUL.
 _NO_QUOTE = "\u0000"
+# Stands for an empty field while reading.  It is not the empty string, which a quoted empty field gives.
+_NO_VALUE = "\u0001"
 
 
 def _common(sep: str, quote: str | None) -> dict[str, str]:
@@ -52,10 +54,11 @@ def read_delimited(
 
     ``path`` may be a file, a directory or a glob.  With ``quote=None`` the
     fields are split on ``sep`` alone, so quotes and commas are data.
-    Quoted fields may span lines.
+    Quoted fields may span lines.  An empty field is null, a quoted empty one
+    an empty string.
     """
     opts = _common(sep, quote)
-    opts.update({"header": str(header).lower(), "mode": mode, "enforceSchema": "true"})
+    opts.update({"header": str(header).lower(), "mode": mode, "enforceSchema": "true", "nullValue": _NO_VALUE})
     if quote is not None:
         opts["multiLine"] = "true"
     return spark.read.options(**opts).schema(schema).csv(path)

@@ -10,6 +10,8 @@ nullable columns are still pushed into it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -176,14 +178,30 @@ def enforce(df: DataFrame, declared: T.StructType, what: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = True) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, validate: bool = True, only: dict[str, Sequence] | None = None
+) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet`` with its declared schema.
 
     The schema check reads only file footers.  With ``validate`` the declared
-    NOT NULL columns are checked as rows stream through the scan.
+    NOT NULL columns are checked as rows stream through the scan.  ``only``
+    names the values of some columns to read; that filter reaches the Parquet
+    scan.  Nulls pass it, so the check still meets them.
     """
     declared = SCHEMAS[name]
     df = spark.read.parquet(table_path(data_dir, name))
+    if only:
+        for column, values in only.items():
+            df = df.where(F.col(column).isin(*values) | F.col(column).isNull())
+        kept = read_columns(df, declared, name, validate)
+        for column, values in only.items():
+            kept = kept.where(F.col(column).isin(*values))
+        return kept
+    return read_columns(df, declared, name, validate)
+
+
+def read_columns(df: DataFrame, declared: T.StructType, name: str, validate: bool) -> DataFrame:
+    """The declared columns of ``df``, with their NOT NULL checks if ``validate``."""
     if not validate:
         check_schema(df.schema, declared, name)
         return df.select(*[f.name for f in declared.fields])
