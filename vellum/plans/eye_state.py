@@ -22,6 +22,7 @@ from vellum.operators.ml import (
     bootstrap_weights as draw_weights,
     covariance_spectrum,
     cross_validate,
+    fold_column,
     linear_svm,
     random_fourier_features,
     split_sides,
@@ -342,7 +343,7 @@ def svm_grid_search(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> D
     """Ten-fold search over kernel and C on standardised training rows with train scores and fit time."""
     train, _, names = _train_test_scaled(spark, data_dir)
     base = train.select("reading_id", LABEL, *names)
-    base = with_folds(base, "reading_id", LABEL, folds)
+    base = base.withColumn("fold", fold_column(base, "reading_id", LABEL, folds))
     rows = []
     for kernel in SVM_KERNELS:
         if kernel == "rbf":
