@@ -3,11 +3,16 @@
 Two sets with a Jaccard similarity of at least s and at most n members each
 differ in at most k = 2n(1 - s)/(1 + s) members.  The domain of shingles is
 partitioned into parts, so few differences per part that one part holds a single
-difference at most, and each part into three cells.  Leaving out each cell in
+difference at most, and each part into a few cells.  Leaving out each cell in
 turn enumerates the subsets of cells; one of them is free of differences, so both
 sets have the same signature there.  Sets are compared within bands of sizes, as
 k depends on the size.
 
+Signatures of very few members are shared by many sets that are not similar.
+There are some more parts than k asks for, so several parts hold a single
+difference at most, and each set leaves out its thinnest signatures as long as
+one of those parts is sure to remain whole (see :func:`signatures`).
+
 Sets with a signature in common are candidates.  Each is first compared with one
 member of its group; only those that this leaves in different components are
 then compared with each other, behind a lower bound on their difference.
@@ -17,7 +22,6 @@ Similarity is always computed exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import floor
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +32,11 @@ from vellum.llm.components import components
 from vellum.llm.frames import id_of, key_of, pack, saved, unpack
 from vellum.llm.words import Texts, mix, texts_of, words_of
 
-CELLS = 3
-#: A sketch has at least this many bits, and at least SKETCH_SHARE for each member.
-LEAST_SKETCH = 1024
-SKETCH_SHARE = 4
+CELLS = 4
+#: Parts for each part that is needed.
+SPARE_PARTS = 1.1
+#: Sketches that go with every signature have at most this many bits.
+SHORT_SKETCH = 1024
 #: Sets that share no signature stay out of the comparison by a filter with so many places.
 SLOTS = 1 << 22
 
@@ -76,9 +81,19 @@ def bands(similarity: int, largest: int) -> np.ndarray:
 
 
 def signatures(sets: Sets, rows: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
-    """All signatures of the sets of ``rows``, and the row of each."""
+    """The signatures of the sets of ``rows``, and the row of each.
+
+    If a set has d differences at most to any similar one, all but d / 2 of its
+    parts hold a single difference or none.  Let ``sound`` be the number of these.
+    A set leaves out signatures with fewer members than a limit, the highest one
+    that touches fewer than ``sound`` parts.  Of two similar sets, look at the one
+    with the higher limit: one of the sound parts is untouched by it, and the
+    signature shared there has enough members for both.
+    """
     ends = bands(similarity, int(sets.sizes.max(initial=0)) * 2)
-    band = np.searchsorted(ends, sets.sizes[rows])
+    ends = np.append(ends, ends[-1] * 100 // similarity + 2)
+    sizes = sets.sizes[rows]
+    band = np.searchsorted(ends, sizes)
     chosen = np.zeros(len(sets.sizes), bool)
     chosen[rows] = True
     members = np.flatnonzero(chosen[sets.rows])
@@ -88,19 +103,28 @@ def signatures(sets: Sets, rows: np.ndarray, similarity: int) -> tuple[np.ndarra
     values, domain = mix(hashes), mix(hashes + np.uint64(7))
     out, of = [], []
     for scheme in (band, band + 1):
-        allowed = np.array([floor(2 * e * (100 - similarity) / (100 + similarity) + 1e-9) for e in [*ends, ends[-1] * 100 // similarity + 2]])[scheme]
-        parts = np.where(allowed > 0, (allowed + 2) // 2, 0)  # sets without an allowed difference are equal
-        first = np.concatenate([[0], np.cumsum(parts * CELLS)])
+        allowed = 2 * ends[scheme] * (100 - similarity) // (100 + similarity)
+        own = (sizes + np.minimum(sizes * 100 // similarity, ends[scheme])) * (100 - similarity) // (100 + similarity)
+        parts = np.where(allowed > 0, np.ceil((allowed // 2 + 1) * SPARE_PARTS), 0).astype(np.int64)  # sets without an allowed difference are equal
+        sound = parts - own // 2
+        first = np.concatenate([[0], np.cumsum(parts)])
         live = parts[owner] > 0
-        cell = first[owner[live]] + (domain[live] % (parts[owner[live]] * CELLS).astype(np.uint64)).astype(np.int64)
-        sums = np.zeros(first[-1], np.uint64)
+        cell = first[owner[live]] * CELLS + (domain[live] % (parts[owner[live]] * CELLS).astype(np.uint64)).astype(np.int64)
+        sums = np.zeros(first[-1] * CELLS, np.uint64)
         np.add.at(sums, cell, values[live])
         sums = sums.reshape(-1, CELLS)
+        counts = np.bincount(cell, minlength=len(sums) * CELLS).reshape(-1, CELLS)
+        counts = counts.sum(1)[:, None] - counts
         row = np.repeat(np.arange(len(rows)), parts)
-        part = np.arange(len(row)) - first[row] // CELLS
+        part = np.arange(len(row)) - first[row]
+        thinnest = np.sort(row << 32 | counts.min(1)) & 0xFFFFFFFF
+        limit = np.zeros(len(rows), np.int64)
+        limit[parts > 0] = thinnest[(first[:-1] + sound - 1)[parts > 0]]
         salt = mix((scheme[row] * 1_000_003 + part).astype(np.uint64))[:, None] + np.arange(CELLS, dtype=np.uint64)
-        out.append(mix(((sums.sum(1, dtype=np.uint64)[:, None] - sums) ^ mix(salt.ravel()).reshape(salt.shape)).ravel()))
-        of.append(np.repeat(rows[row], CELLS))
+        signs = mix(((sums.sum(1, dtype=np.uint64)[:, None] - sums) ^ mix(salt.ravel()).reshape(salt.shape)).ravel())
+        thick = (counts >= limit[row][:, None]).ravel()
+        out.append(signs[thick])
+        of.append(np.repeat(rows[row], CELLS)[thick])
     return np.concatenate(out), np.concatenate(of)
 
 
@@ -185,20 +209,22 @@ def _contents(words_each: int, wanted: np.ndarray, columns: list[str]):
                 chosen[rows] = True
                 member = chosen[sets.rows]
                 place = (np.cumsum(chosen) - 1)[sets.rows[member]]
-                widths = 1 << np.ceil(np.log2(np.maximum(sets.sizes[rows] * SKETCH_SHARE, LEAST_SKETCH))).astype(np.int64)
+                widths = 1 << np.ceil(np.log2(np.maximum(sets.sizes[rows], 64))).astype(np.int64)
                 edges = np.concatenate([[0], np.cumsum(widths)])
                 bits = np.zeros(edges[-1], np.uint8)
                 np.add.at(bits, edges[place] + (mix(sets.hashes[member] + np.uint64(3)) % widths[place].astype(np.uint64)).astype(np.int64), np.uint8(1))
                 sketch = np.packbits(bits & 1).view(np.int64)
                 owner, word = np.repeat(np.arange(len(rows)), widths // 64), np.arange(len(sketch)) - np.repeat(edges[:-1] // 64, widths // 64)
-                short = np.zeros((len(rows), LEAST_SKETCH // 64), np.int64)
-                np.bitwise_xor.at(short, (owner, word % (LEAST_SKETCH // 64)), sketch)
+                folded = np.minimum(widths, SHORT_SKETCH) // 64
+                starts = np.concatenate([[0], np.cumsum(folded)])
+                short = np.zeros(starts[-1], np.int64)
+                np.bitwise_xor.at(short, starts[owner] + word % folded[owner], sketch)
                 offsets = np.concatenate([[0], np.cumsum(sets.sizes[rows])])
                 found = pa.RecordBatch.from_arrays(
                     [
                         pa.array(sets.ids[rows]),
                         pa.array(sets.sizes[rows], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * (LEAST_SKETCH // 64), pa.int32()), pa.array(short.ravel())),
+                        pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(short)),
                         pa.ListArray.from_arrays(pa.array(edges // 64, pa.int32()), pa.array(sketch)),
                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(sets.hashes[member].view(np.int64))),
                     ],
@@ -213,10 +239,10 @@ def _may_link(a: str, b: str, similarity: int) -> Column:
     """False where sizes or sketches show that two sets differ too much.
 
     Bit i of a sketch tells whether the number of members hashed to i is odd,
-    so sketches differ in no more bits than the sets in members.  The sketch of
-    the larger set may be twice as long; its halves are then laid over each
-    other.  Folded down to LEAST_SKETCH bits, a sketch is short enough to go with
-    every signature and still tells most sets apart.
+    so sketches differ in no more bits than the sets in members.  A sketch has one
+    to two bits for each member; that of the larger set may be twice as long, and
+    its halves are then laid over each other.  Folded down to SHORT_SKETCH bits, a
+    sketch is short enough to go with every signature and still tells most sets apart.
     """
     def halved(x: Column) -> Column:
         half = (F.size(x) / 2).cast("int")
