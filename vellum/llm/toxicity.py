@@ -36,7 +36,7 @@ LEAST_TEXTS = 4
 #: A text with this score or more counts as toxic.
 THRESHOLD = 0.3
 
-_GROUP_CHARS = 1 << 20
+_GROUP_CHARS = 1 << 18
 _FILTER_BITS = 20
 
 

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in groups of about this many bytes, which bounds the memory of the arrays.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 #: Spans longer than this are hashed one by one.
 BLOCK = 1 << 18
 
