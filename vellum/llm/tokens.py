@@ -31,7 +31,7 @@ from vellum.llm.frames import id_of, key_of
 #: Texts are split at these patterns first; each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Remembered pieces of text, and remembered pairs of tokens, in a worker.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 class Vocabulary:
