@@ -32,3 +32,12 @@ def test_stated_and_mined_rules(spark):
     assert got[11].verdict == "block" and "host:casino" in got[11].mined
     assert {got[i].verdict for i in range(200, 230)} == {"allow"}
     assert judge_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_mined_rules_decide_pages_that_no_stated_rule_names(spark):
+    """Made-up URLs: few of the casino pages are on a host with rules, and net is blocked in part only."""
+    urls = [f"http://casino.example.net/es/{i}" for i in range(40)] + [f"http://casino.example.org/en/{i}" for i in range(200)]
+    urls += [f"http://news.example.net/{p}/{i}" for p in ("es", "en") for i in range(40)] + [f"http://news.example.com/es/{i}" for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, RULES).where("rule is null").groupBy("host", "verdict").count().collect()
+    assert {tuple(r) for r in got} == {("casino.example.org", "block", 200), ("news.example.net", "allow", 40)}
