@@ -44,7 +44,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with credentials replaced by a label and ``n_chars`` counted anew for those."""
-    found = secrets.find_secrets(docs).where(F.size("spans") > 0)
+    found = secrets.find_secrets(docs, most_owners=jobs.SECRET_OWNERS).where(F.size("spans") > 0)
     spans = saved(found.groupBy(key_of("doc_id").alias("masked_key")).agg(F.first("spans").alias("masked_spans")), "secret-spans")
     joined = docs.join(spans, key_of("doc_id") == F.col("masked_key"), "left")
     text = F.when(F.col("masked_spans").isNotNull(), secrets.mask(F.col("text"), F.col("masked_spans"))).otherwise(F.col("text"))

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from vellum.llm.jobs import SECRET_OWNERS
 from vellum.llm.secrets import find_secrets, mask
 
 ASSIGN = re.compile(r"""(?a)(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -40,6 +41,20 @@ def test_only_tokens_of_one_owner_are_added(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_copied_documents_keep_their_credentials(spark):
+    """A document copied to many owners, partly with small changes, has a live token; unrelated texts share an example."""
+    rng = random.Random(3)
+    live, shared, example = "Kp4" * 8, "Ht6" * 8, "Vm2" * 8
+    prose = lambda: " ".join(f"w{rng.randrange(10_000)}" for _ in range(60))
+    text = f"{prose()} {live} {prose()}"
+    rows = [(i, text + (f" note {i}" if i % 2 else ""), f"s{i}") for i in range(8)]
+    rows += [(i, f"{prose()} {shared}", f"s{i}") for i in range(10, 12)] + [(i, f"{prose()} {example}", f"s{i}") for i in range(20, 28)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = lambda **more: {r.doc_id for r in find_secrets(docs, **more).where("size(spans) > 0").collect()}
+    assert found() == set(range(8))
+    assert found(most_owners=SECRET_OWNERS) == {*range(8), 10, 11}
+
+
 def test_mask(spark):
     row = spark.range(1).select(F.lit("é ab cd ef").alias("text"), F.expr("array(named_struct('start', 2, 'end', 4), named_struct('start', 3, 'end', 7))").alias("spans"))
     assert row.select(mask(F.col("text"), F.col("spans"))).first()[0] == "é [secret] ef"

@@ -20,6 +20,8 @@ from vellum.session import fresh_dir
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Written into archives, as the tables do not say when a page was fetched.
 ARCHIVE_DATE = "1970-01-01T00:00:00Z"
+#: Unrelated documents of so many owners may share a live credential; a token that more have is an example.
+SECRET_OWNERS = 3
 URL_RULES = (
     urls.Rule("allow", "com", "/"),
     urls.Rule("block", "example.com", "/en/"),
@@ -97,7 +99,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document, by the patterns and by who else has them."""
-    found = secrets.find_secrets(table(spark, data_dir, "documents"))
+    found = secrets.find_secrets(table(spark, data_dir, "documents"), most_owners=SECRET_OWNERS)
     kinds = F.col("base.kind")
     counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
     return found.select("doc_id", *counts, _digest(_listed(F.col("base"))).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

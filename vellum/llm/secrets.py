@@ -5,7 +5,8 @@ any long token that mixes letters and digits; most of these are harmless.  What
 tells is the whole corpus: a token that turns up with many owners is an example
 that people copy, one that stays with a single owner looks like a live
 credential.  Tokens are counted by distinct repositories and owners under their
-hashes, and only those of one owner are reported.
+hashes, and only those of few owners are reported.  A document that was copied
+takes its credentials along, so near copies of one text count as one owner.
 
 Everything here is made of Spark SQL functions.  Positions count characters.
 """
@@ -27,6 +28,8 @@ KINDS = {
 TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])([A-Za-z0-9+/_=-]{20,})"
 #: A token with more owners than this is a copied example.
 MOST_OWNERS = 1
+#: Near copies of a text are told by so many minima of hashed word runs.
+PRINTS = 8
 
 
 def _spans(kind: str, pattern: str, group: int, least: int) -> Column:
@@ -52,6 +55,19 @@ def _spans(kind: str, pattern: str, group: int, least: int) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
+def _prints(text: Column) -> Column:
+    """For each of PRINTS hash functions, the least hash of the text's runs of three words.
+
+    Two texts have the same minimum as often as they have runs in common, so near
+    copies agree in at least one of them, and unrelated texts hardly ever do.
+    """
+    runs = F.transform(
+        F.array(F.split(text, r"\s+")),
+        lambda w: F.transform(F.arrays_zip(w.alias("a"), F.slice(w, 2, F.size(w)).alias("b"), F.slice(w, 3, F.size(w)).alias("c")), lambda r: F.xxhash64(r)),
+    )
+    return F.transform(runs, lambda h: F.array(*[F.array_min(F.transform(h, lambda x, i=i: F.xxhash64(x, F.lit(i)))) for i in range(PRINTS)]))[0]
+
+
 def _in_order(spans: Column) -> Column:
     """By start, then by kind in the order of KINDS, added ones last."""
     names = F.array(*[F.lit(k) for k in KINDS])
@@ -79,8 +95,8 @@ def find_secrets(
     ordered by start and kind.
 
     A null text is empty.  A null repository or owner counts as one of its own.
-    Rows that share an id each keep their own findings.  Copies of a text in
-    one repository count once.  Other columns are ignored.
+    Rows that share an id each keep their own findings.  Copies and near copies
+    of a text count once, wherever they are.  Other columns are ignored.
     """
     texts = docs.select(
         key_of(id_column).alias("key"),
@@ -91,7 +107,10 @@ def find_secrets(
     base = F.concat(*[_spans(k, *rule) for k, rule in KINDS.items()])
     apart = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
     found = saved(
-        texts.select("key", "repository", "owner", base.alias("base"), _spans("owned", TOKEN, 1, 20).alias("tokens")).withColumn("tokens", F.filter("tokens", apart)),
+        texts.select("key", "repository", "owner", "text", base.alias("base"), _spans("owned", TOKEN, 1, 20).alias("tokens"))
+        .withColumn("tokens", F.filter("tokens", apart))
+        .withColumn("prints", F.when(F.size("tokens") > 0, _prints(F.col("text"))))
+        .drop("text"),
         "secret-candidates",
     )
     tokens = found.select("key", "repository", "owner", F.explode("tokens.hash").alias("hash"))
@@ -99,7 +118,14 @@ def find_secrets(
         tokens.groupBy("hash", "repository", "owner").agg(F.lit(1))
         .groupBy("hash").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     )
-    owned = owners.where((F.col("owners") <= most_owners) & (F.col("repositories") <= most_owners)).select("hash")
+    # The hash function under which most copies fall together tells how many texts there are.
+    originals = (
+        found.select("prints", F.explode("tokens.hash").alias("hash")).select("hash", F.posexplode("prints").alias("place", "print")).distinct()
+        .groupBy("hash", "place").count()
+        .groupBy("hash").agg(F.min("count").alias("originals"))
+    )
+    few = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_owners)
+    owned = owners.join(originals, "hash").where(few | (F.col("originals") <= most_owners)).select("hash")
     live = tokens.join(owned, "hash").groupBy("key").agg(F.collect_set("hash").alias("live"))
     spans = F.concat("base", F.filter("tokens", lambda t: F.coalesce(F.array_contains("live", t["hash"]), F.lit(False))))
     return found.join(live, "key", "left").select(id_of("key").alias(id_column), _in_order(F.col("base")).alias("base"), _in_order(spans).alias("spans"))
