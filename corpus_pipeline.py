@@ -7,22 +7,32 @@ one stage and every intermediate table can be looked at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.llm import jobs, leaks, secrets, set_join, tokens, toxicity
 from vellum.llm.frames import key_of, saved
 
 
+def _row() -> Column:
+    """A key of each row, from its id and text: ids may be null or repeated with other texts."""
+    return F.xxhash64(key_of("doc_id"), F.col("text"))
+
+
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with the key of each row as ``row_key``."""
+    return docs.withColumn("row_key", _row())
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not among the rejected ones; null is an id like others."""
-    keys = saved(rejected.select(key_of("doc_id").alias("rejected_key")).distinct(), "rejected")
-    return docs.join(keys, key_of("doc_id") == F.col("rejected_key"), "left_anti")
+    """The rows of ``docs`` whose key is not in the column ``row_key`` of the rejected ones."""
+    keys = saved(rejected.select(F.col("row_key").alias("rejected_key")).distinct(), "rejected")
+    return docs.join(keys, _row() == F.col("rejected_key"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
-    scored = toxicity.score_toxicity(docs, jobs.table(spark, data_dir, "labels"))
+    scored = toxicity.score_toxicity(_with_rows(docs), jobs.table(spark, data_dir, "labels"), row_column="row_key")
     return _without(docs, scored.where("toxic"))
 
 
@@ -30,23 +40,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """The document with the smallest id of each group of near duplicates.
 
     Documents count as near duplicates from a similarity of 0.8 of their
-    five-word shingles.  Repeated rows with one id all stay.
+    five-word shingles.  Repeated rows with one id and one text all stay.
     """
-    groups = set_join.near_duplicates(docs)
-    return _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    groups = set_join.near_duplicates(_with_rows(docs), row_column="row_key")
+    return _without(docs, groups.where("row_key != component_row"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = leaks.find_leaks(docs, jobs.table(spark, data_dir, "benchmark"))
+    found = leaks.find_leaks(_with_rows(docs), jobs.table(spark, data_dir, "benchmark"), id_column="row_key")
     return _without(docs, found.where(F.size("hits") > 0))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with credentials replaced by a label and ``n_chars`` counted anew for those."""
-    found = secrets.find_secrets(docs, most_owners=jobs.SECRET_OWNERS).where(F.size("spans") > 0)
-    spans = saved(found.groupBy(key_of("doc_id").alias("masked_key")).agg(F.first("spans").alias("masked_spans")), "secret-spans")
-    joined = docs.join(spans, key_of("doc_id") == F.col("masked_key"), "left")
+    found = secrets.find_secrets(_with_rows(docs), id_column="row_key", most_owners=jobs.SECRET_OWNERS).where(F.size("spans") > 0)
+    spans = saved(found.groupBy(F.col("row_key").alias("masked_key")).agg(F.first("spans").alias("masked_spans")), "secret-spans")
+    joined = docs.join(spans, _row() == F.col("masked_key"), "left")
     text = F.when(F.col("masked_spans").isNotNull(), secrets.mask(F.col("text"), F.col("masked_spans"))).otherwise(F.col("text"))
     masked = joined.withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -128,13 +128,13 @@ def signatures(sets: Sets, rows: np.ndarray, similarity: int) -> tuple[np.ndarra
     return np.concatenate(out), np.concatenate(of)
 
 
-def _members(words_each: int):
+def _members(words_each: int, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in texts_of(batch.column(1)):
                 sets = Sets(texts, words_each)
-                keys = batch.column(0).slice(texts.first, texts.rows)
-                yield pa.RecordBatch.from_arrays([keys, pa.array(sets.sizes, pa.int64()), pa.array(sets.ids)], ["key", "n_shingles", "shingles_id"])
+                keys = [c.slice(texts.first, texts.rows) for c in (batch.column(0), *batch.columns[2:])]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(sets.sizes, pa.int64()), pa.array(sets.ids)], [*names, "n_shingles", "shingles_id"])
 
     return run
 
@@ -285,7 +285,7 @@ def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words_each:
 
 
 def near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_each: int = 5, similarity: int = 80
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_each: int = 5, similarity: int = 80, row_column: str | None = None
 ) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of at least ``similarity`` percent.
 
@@ -297,13 +297,19 @@ def near_duplicates(
     Texts that are null or without words are similar to nothing.  Ids are whole
     numbers; rows that share an id keep one row each, and a null id is the
     smallest one.  Other columns are ignored.
+
+    With ``row_column``, a column of whole numbers that tell rows with one id apart,
+    the result also has that column and ``component_row``, its value in the row
+    with the smallest id (and the smallest such value) of the group.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(text_column).alias("text"))
+    names = ["key", "row"] if row_column else ["key"]
+    rows = [F.col(row_column).cast("long").alias("row")] if row_column else []
     members = saved(
-        docs.select(key_of(id_column).alias("key"), F.col(text_column).alias("text")).mapInArrow(
-            _members(words_each), "key long, n_shingles long, shingles_id long"
+        docs.select(key_of(id_column).alias("key"), F.col(text_column).alias("text"), *rows).mapInArrow(
+            _members(words_each, names), ", ".join(f"{n} long" for n in [*names, "n_shingles", "shingles_id"])
         ),
         "shingle-sets",
     )
@@ -342,7 +348,9 @@ def near_duplicates(
     grouped = members.join(found.withColumnRenamed("node", "shingles_id"), "shingles_id", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "shingles_id"))
     )
-    least = grouped.where("component is not null").groupBy("component").agg(F.min("key").alias("least"))
-    return grouped.join(least, "component", "left").select(
-        id_of("key").alias(id_column), "n_shingles", F.coalesce("least", "key").alias("key")
-    ).select(id_column, "n_shingles", id_of("key").alias("component_id"))
+    own = F.struct(*names) if row_column else F.col("key")
+    least = grouped.where("component is not null").groupBy("component").agg(F.min(own).alias("least"))
+    result = grouped.join(least, "component", "left").withColumn("least", F.coalesce("least", own))
+    result = result.withColumn("component_row", F.col("least.row")).withColumn("least", F.col("least.key")) if row_column else result
+    rows = [F.col("row").alias(row_column), "component_row"] if row_column else []
+    return result.select(id_of("key").alias(id_column), "n_shingles", id_of("least").alias("component_id"), *rows)

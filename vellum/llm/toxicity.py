@@ -151,13 +151,15 @@ def sample(labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", sample_rows: int = SAMPLE_ROWS,
+    row_column: str | None = None,
 ) -> DataFrame:
     """Score every whole text, learning from the texts that ``labels`` names.
 
     Returns one row for each row of ``docs``: id, ``score`` (0 to 1, the
     probability that the text is toxic) and ``toxic`` (score at or above
-    THRESHOLD).  Scores come from the text alone.
+    THRESHOLD).  Scores come from the text alone.  With ``row_column``, a column of
+    whole numbers that tell rows with one id apart, the result has it instead of the id.
 
     Null and empty texts get the score of a text without any telling n-gram.
     With labels of one class only, all scores are the share of that class.  Null
@@ -186,5 +188,6 @@ def score_toxicity(
                 odds = model.intercept + np.bincount(rows, model.weights[found], minlength=n)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))))], ["key", "score"])
 
-    scored = keyed.mapInArrow(run, "key long, score double")
-    return scored.select(id_of("key").alias(id_column), "score", (F.col("score") >= THRESHOLD).alias("toxic"))
+    name = row_column or id_column
+    scored = docs.select(key_of(name).alias("key"), F.col(text_column).alias("text")).mapInArrow(run, "key long, score double")
+    return scored.select(id_of("key").alias(name), "score", (F.col("score") >= THRESHOLD).alias("toxic"))
