@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import subprocess
 import sys
 from pathlib import Path
 
@@ -13,18 +12,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
-
-
-def scratch_dir() -> str:
-    return subprocess.check_output(["mktemp", "-d", "/tmp/run-XXXXXX"], text=True).strip()
+from folders import data_root, scale_dir, scratch_dir
 
 
 @pytest.fixture(scope="session")

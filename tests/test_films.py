@@ -23,7 +23,7 @@ CASES = [
 def test_against_sql(spark, job, sql, ordered, where):
     import os
 
-    from conftest import data_root
+    from folders import data_root
 
     data_dir = os.path.join(data_root(), where)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql, ordered=ordered)

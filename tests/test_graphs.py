@@ -6,7 +6,7 @@ import os
 from collections import deque
 
 import pytest
-from conftest import data_root
+from folders import data_root
 from oracle import assert_same_rows, duck
 
 from vellum.operators import graph as G
@@ -143,7 +143,7 @@ def test_path_estimate_is_exact_when_every_vertex_is_a_source(spark):
 def test_raw_fixed_width_files(spark, sf001):
     import struct
 
-    from conftest import scratch_dir
+    from folders import scratch_dir
 
     from vellum.sources.binary import decode_blocks, read_fixed_width
 

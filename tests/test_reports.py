@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import data_root, scratch_dir
+from folders import data_root, scratch_dir
 from oracle import assert_same_rows, duck
 
 from vellum.operators import search

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import scratch_dir
+from folders import scratch_dir
 from pyspark.sql import functions as F
 
 from vellum.operators.ml import with_folds

@@ -6,7 +6,7 @@ import os
 import uuid
 
 import pytest
-from conftest import data_root, scratch_dir
+from folders import data_root, scratch_dir
 from oracle import assert_same_rows, duck
 
 from vellum.plans import films
