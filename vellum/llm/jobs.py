@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import archive, language, leaks, quality, repeats, secrets, set_join, tokens, toxicity, urls
+from vellum.llm import archive, language, leaks, privacy, quality, repeats, secrets, set_join, tokens, toxicity, urls
 from vellum.session import fresh_dir
 
 #: The vocabulary file that texts are encoded with, in the folder TOKENIZER_DIR names.
@@ -105,6 +105,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, _digest(_listed(F.col("base"))).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
+def document_privacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document, and words that disclose it."""
+    found = privacy.find_personal_data(table(spark, data_dir, "documents"))
+    kinds = F.col("base.kind")
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in privacy.KINDS]
+    return found.select("doc_id", *counts, _digest(_listed(F.col("base"))).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
     return set_join.near_duplicates(table(spark, data_dir, "documents"), words_each=3, similarity=90)
