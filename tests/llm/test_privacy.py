@@ -43,7 +43,7 @@ def test_matches_python_patterns(spark):
 
 def test_words_that_disclose(spark):
     rng = random.Random(7)
-    fill = lambda n: " ".join(rng.choice(["meadow", "river", "stone", "window", "garden", "letter"]) for _ in range(n))
+    fill = lambda n: " ".join("".join(rng.choice(["mea", "riv", "sto", "win", "gar", "let"]) for _ in range(3)) for _ in range(n))
     texts = [f"{fill(6)} Quillfeather {fill(2)} ada@mail.example {fill(6)}" for _ in range(8)] + [fill(20) for _ in range(200)]
     texts += [f"{fill(4)} QUILLFEATHER {fill(3)}", f"{fill(30)} Oddname bob@mail.example"] + [f"Copied bo@mail.example {'river ' * 5}"] * 9
     docs = spark.createDataFrame([(None if i % 2 else 5, t) for i, t in enumerate(texts)], "doc_id long, text string")

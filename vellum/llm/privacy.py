@@ -63,32 +63,37 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
-def disclosures(mentions: DataFrame, texts: DataFrame) -> DataFrame:
-    """How much words near personal data disclose of it.
+def disclosures(mentions: DataFrame, texts: DataFrame, least: float = GENERALISE) -> DataFrame:
+    """The words that disclose at least the share ``least`` of some personal data.
 
     ``mentions`` has the hash ``content`` of a text, the ``entity`` found there and
     the words ``before`` and ``after`` it; ``texts`` has every ``row``, its
-    ``content`` and ``text``.  Returns a row for each ``row`` and ``term`` that may
-    disclose something, with the greatest share that the term discloses.
-    Copies of a text count once.
+    ``content`` and ``text``.  Returns a row for each ``row`` and ``term`` in it, with
+    the greatest share that the term discloses.  Copies of a text count once.
     """
     # A word cut off where the surroundings end is left out.
     before = F.when(F.length("before") == AROUND, F.regexp_replace("before", r"^\p{L}+", "")).otherwise(F.col("before"))
     after = F.when(F.length("after") == AROUND, F.regexp_replace("after", r"\p{L}+$", "")).otherwise(F.col("after"))
     near = mentions.select("entity", "content", F.concat_ws(" ", before, after).alias("near"))
-    near = near.select("entity", "content", F.xxhash64("near").alias("place"), F.explode(_words(F.col("near"))).alias("term"))
+    near = near.select("entity", "content", _words(F.col("near")).alias("words")).select("*", F.explode("words").alias("term"))
+    # The least hash of the other words is mostly the same in near copies, and hardly ever in unrelated texts.
+    near = near.withColumn("place", F.array_min(F.transform(F.array_remove("words", F.col("term")), lambda w: F.xxhash64(w))))
+    everything = texts.select(F.count_distinct("content")).scalar()
+    rarity = F.log2(everything / F.col("with_entity"))
+
+    def disclosed(with_term: str) -> Column:
+        return F.when(rarity > 0, F.log2(F.col("both") * everything / (F.col(with_term) * F.col("with_entity"))) / rarity)
+
     pairs = near.groupBy("entity", "term").agg(F.count_distinct("place").alias("places"), F.count_distinct("content").alias("both")).where(F.col("places") >= SURROUNDINGS)
-    pairs = saved(pairs, "disclosing-pairs")
+    with_entity = mentions.groupBy("entity").agg(F.count_distinct("content").alias("with_entity"))
+    # A term is in at least the texts that have it near any personal data, which rules out common words at once.
+    at_least = near.groupBy("term").agg(F.count_distinct("content").alias("at_least"))
+    pairs = saved(pairs.join(with_entity, "entity").join(at_least, "term").where(disclosed("at_least") >= least), "disclosing-pairs")
     held = texts.select("row", "content", F.explode(_words(F.col("text"))).alias("term")).join(small_side(pairs.select("term").distinct()), "term")
     held = saved(held, "disclosing-words")
     with_term = held.groupBy("term").agg(F.count_distinct("content").alias("with_term"))
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("content").alias("with_entity"))
-    everything = texts.select(F.count_distinct("content")).scalar()
-    rarity = F.log2(everything / F.col("with_entity"))
-    gain = F.log2(F.col("both") * everything / (F.col("with_term") * F.col("with_entity")))
-    share = F.when(rarity > 0, gain / rarity)
-    terms = pairs.join(with_term, "term").join(with_entity, "entity").groupBy("term").agg(F.max(share).alias("disclosed"))
-    return held.select("row", "term").distinct().join(terms, "term")
+    terms = pairs.join(with_term, "term").groupBy("term").agg(F.max(disclosed("with_term")).alias("disclosed"))
+    return held.select("row", "term").distinct().join(terms.where(F.col("disclosed") >= least), "term")
 
 
 def _listed(found: Column) -> Column:
@@ -114,7 +119,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     base = F.concat(*[spans(F.col("text"), pattern, kind, keep) for kind, (pattern, keep) in KINDS.items()])
     found = saved(texts.select("key", "row", "content", base.alias("base")), "personal-data")
     mentions = found.select("content", F.explode("base").alias("span")).select("content", F.xxhash64("span.kind", "span.value").alias("entity"), "span.before", "span.after")
-    telling = disclosures(mentions, texts).where(F.col("disclosed") >= GENERALISE)
+    telling = disclosures(mentions, texts)
     telling = telling.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", F.col("disclosed") >= REMOVE))).alias("telling"))
     words = spans(F.col("text"), WORD, "general", lambda value: F.map_contains_key("telling", F.lower(value)))
     renamed = F.transform(words, lambda s: F.struct(F.when(F.col("telling")[F.lower(s["value"])], "removed").otherwise(s["kind"]).alias("kind"), *[s[n].alias(n) for n in ("start", "end", "value", "before", "after")]))
