@@ -65,7 +65,8 @@ def _prints(text: Column) -> Column:
         F.array(F.split(text, r"\s+")),
         lambda w: F.transform(F.arrays_zip(w.alias("a"), F.slice(w, 2, F.size(w)).alias("b"), F.slice(w, 3, F.size(w)).alias("c")), lambda r: F.xxhash64(r)),
     )
-    return F.transform(runs, lambda h: F.array(*[F.array_min(F.transform(h, lambda x, i=i: F.xxhash64(x, F.lit(i)))) for i in range(PRINTS)]))[0]
+    least = lambda hashes, i: F.array_min(F.transform(hashes, lambda x: F.xxhash64(x, F.lit(i))))
+    return F.transform(runs, lambda h: F.array(*[least(h, i) for i in range(PRINTS)]))[0]
 
 
 def _in_order(spans: Column) -> Column:
