@@ -11,6 +11,8 @@ import pandas as pd
 TABLES = [
     "films",
     "film_cast",
+    "ensemble_films",
+    "ensemble_cast",
     "similar_pages",
     "mail_edges",
     "links",

@@ -122,3 +122,18 @@ def above_mean(df: DataFrame, c: Column | str, truncate: bool = True) -> Column:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column collapse to one."""
     return df.dropDuplicates()
+
+
+def merge_spellings(df: DataFrame, column: str, merged: str = "merged") -> DataFrame:
+    """Each text of ``column`` as stored (``spelling``), what it becomes (``merged``) and its number of ``rows``.
+
+    Texts that are equal without outer white space and in lower case become the
+    most frequent of them, outer white space removed; the smallest on ties.  Null
+    and blank texts are left out.  Merging the merged texts again changes nothing.
+    """
+    text = F.regexp_replace(column, r"^\s+|\s+$", "")
+    spellings = df.where(text != "").groupBy(F.col(column).alias("spelling")).agg(F.count(F.lit(1)).alias("rows"))
+    spellings = spellings.withColumn("_text", F.regexp_replace("spelling", r"^\s+|\s+$", ""))
+    counted = spellings.groupBy("_text").agg(F.sum("rows").alias("_rows"))
+    best = counted.groupBy(F.lower("_text").alias("_normal")).agg(F.min(F.struct(-F.col("_rows"), "_text"))["_text"].alias(merged))
+    return spellings.join(best, F.lower("_text") == F.col("_normal")).select("spelling", merged, "rows")

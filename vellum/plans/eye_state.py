@@ -12,17 +12,17 @@ from __future__ import annotations
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vellum.operators.iteration import adaptive_cut
 from vellum.operators.ml import (
     accuracy_of,
     assemble,
     bootstrap_weights as draw_weights,
     covariance_spectrum,
     cross_validate,
-    fold_column,
     linear_svm,
     random_fourier_features,
     split_sides,
@@ -46,11 +46,16 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "eeg_readings")
 
 
-def valid(df: DataFrame) -> DataFrame:
+def is_valid() -> Column:
+    """Whether all channels of a reading are present and none spikes; never null."""
     ok = F.lit(True)
     for c in CHANNELS:
         ok = ok & F.col(c).isNotNull() & (F.col(c) <= SPIKE)
-    return df.where(ok)
+    return ok
+
+
+def valid(df: DataFrame) -> DataFrame:
+    return df.where(is_valid())
 
 
 def rounded(df: DataFrame) -> DataFrame:
@@ -142,7 +147,7 @@ def eye_state_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(1).alias("tree_id"), "reading_id", F.lit(1).cast("long").alias("weight"), LABEL, *CHANNELS
     )
     nodes, _ = grow_trees(rows, CHANNELS, LABEL, "reading_id")
-    return nodes
+    return nodes.drop("positives")
 
 
 BOOTSTRAP_SCHEMA = "tree_id int, reading_id bigint, weight int"
@@ -212,14 +217,18 @@ def _persisted(df: DataFrame) -> DataFrame:
 # --- linear models and forests ----------------------------------------------------
 
 
+def fit_linear(train: DataFrame) -> LinearRegressionModel:
+    """Least squares with intercept of the eye state on the fourteen channels."""
+    learner = LinearRegression(featuresCol="features", labelCol=LABEL, solver="normal", regParam=0.0, standardization=False)
+    return learner.fit(train if "features" in train.columns else assemble(train, CHANNELS))
+
+
 def eye_state_linear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares with intercept as a classifier (prediction rounded half to even); train and test accuracy."""
     data = assemble(sides(spark, data_dir), CHANNELS)
     train = _persisted(data.where(F.col("side") == "train"))
     test = data.where(F.col("side") == "test")
-    model = LinearRegression(
-        featuresCol="features", labelCol=LABEL, solver="normal", regParam=0.0, standardization=False
-    ).fit(train)
+    model = fit_linear(train)
 
     def acc(df: DataFrame) -> DataFrame:
         scored = model.transform(df)
@@ -342,8 +351,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = FOLDS) -
 def svm_grid_search(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Ten-fold search over kernel and C on standardised training rows with train scores and fit time."""
     train, _, names = _train_test_scaled(spark, data_dir)
-    base = train.select("reading_id", LABEL, *names)
-    base = base.withColumn("fold", fold_column(base, "reading_id", LABEL, folds))
+    base = adaptive_cut(with_folds(train.select("reading_id", LABEL, *names), "reading_id", LABEL, folds))
     rows = []
     for kernel in SVM_KERNELS:
         if kernel == "rbf":

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from vellum.operators.cooccurrence import co_occurrence, collaborator_scores, high_scoring_members
 from vellum.operators.relational import group_count, percent_where, top_k
-from vellum.sources.catalog import latest_per_key, replace_table, upsert_latest
+from vellum.operators.trees import grow_trees
+from vellum.sources.catalog import define_view, describe, latest_per_key, replace_table, upsert_latest
 from vellum.sources.delimited import read_delimited, write_delimited
 from vellum.sources.tables import read_table
 
@@ -108,9 +109,13 @@ FROM cur
 """
 
 
+def share_above(current: DataFrame, above: int = 50) -> DataFrame:
+    return percent_where(current, F.col("score") > F.lit(above), "films", "above_50", "prop")
+
+
 def high_score_share(spark: SparkSession, data_dir: str, above: int = 50) -> DataFrame:
     """Percentage of current films scoring strictly above ``above``; the denominator counts every film."""
-    return percent_where(current_films(spark, data_dir, with_overview=False), F.col("score") > F.lit(above), "films", "above_50", "prop")
+    return share_above(current_films(spark, data_dir, with_overview=False), above)
 
 
 PROLIFIC_CAST_TOP5_SQL = """
@@ -144,11 +149,10 @@ ORDER BY average_score DESC, person_name ASC NULLS LAST, person_id ASC LIMIT 10
 """
 
 
-def high_scoring_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cast members with more than two credits in films scoring above 50; top ten by mean score."""
+def high_scorers(cast: DataFrame, current: DataFrame) -> DataFrame:
     result = high_scoring_members(
-        film_cast(spark, data_dir),
-        current_films(spark, data_dir, with_overview=False),
+        cast,
+        current,
         item="film_id",
         member_keys=["person_id", "person_name"],
         above=50,
@@ -159,6 +163,11 @@ def high_scoring_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("person_id", "person_name", "average_score", "film_count")
 
 
+def high_scoring_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cast members with more than two credits in films scoring above 50; top ten by mean score."""
+    return high_scorers(film_cast(spark, data_dir), current_films(spark, data_dir, with_overview=False))
+
+
 CAST_CO_OCCURRENCE_PAIRS_SQL = f"""
 WITH cur AS ({CURRENT_FILMS_SQL})
 SELECT a.person_id AS person_id1, b.person_id AS person_id2, count(*) AS film_count,
@@ -191,14 +200,17 @@ SELECT count(*) AS pair_count, avg(average_score) AS mean_average_score FROM pai
 """
 
 
-def co_occurrence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of qualifying cast pairs and the plain mean of their average scores."""
-    pairs = cast_co_occurrence_pairs(spark, data_dir)
+def pair_summary(pairs: DataFrame) -> DataFrame:
     return pairs.agg(
         F.count(F.lit(1)).alias("pair_count"), F.avg("average_score").alias("mean_average_score")
     )
 
 
+def co_occurrence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of qualifying cast pairs and the plain mean of their average scores."""
+    return pair_summary(cast_co_occurrence_pairs(spark, data_dir))
+
+
 BEST_COLLABORATORS_SQL = f"""
 WITH pairs AS ({CAST_CO_OCCURRENCE_PAIRS_SQL}),
 ends AS (
@@ -213,10 +225,7 @@ ORDER BY collaboration_score DESC, person_name ASC NULLS LAST, person_id ASC LIM
 """
 
 
-def best_collaborators(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Cast members whose qualifying collaborations have the highest mean pair score."""
-    cast = film_cast(spark, data_dir)
-    pairs = cast_pairs(cast, current_films(spark, data_dir, with_overview=False))
+def top_collaborators(cast: DataFrame, pairs: DataFrame, k: int = 5) -> DataFrame:
     scored = collaborator_scores(pairs, "person_id1", "person_id2", "average_score")
     names = cast.groupBy("person_id").agg(F.min("person_name").alias("person_name"))
     named = scored.join(names, scored["member"] == names["person_id"], "left").select(
@@ -226,6 +235,91 @@ def best_collaborators(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return top_k(named, order, k)
 
 
+def best_collaborators(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Cast members whose qualifying collaborations have the highest mean pair score."""
+    return top_collaborators(film_cast(spark, data_dir), cast_co_occurrence_pairs(spark, data_dir), k)
+
+
+CAST_PAIRS_LARGE_CAST_SQL = """
+SELECT a.person_id AS person_id1, b.person_id AS person_id2, count(*) AS film_count, avg(f.score) AS average_score
+FROM ensemble_cast a JOIN ensemble_cast b ON a.film_id = b.film_id AND a.person_id < b.person_id
+JOIN ensemble_films f ON f.film_id = a.film_id
+GROUP BY a.person_id, b.person_id
+HAVING count(*) >= 3 AND avg(f.score) >= 40
+"""
+
+
+def cast_pairs_large_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of people who share at least three films that average at least 40, where one film has a very large cast.
+
+    The pairs of that film are never listed: people who meet in other films are
+    looked up in its cast.
+    """
+    return cast_pairs(read_table(spark, data_dir, "ensemble_cast"), read_table(spark, data_dir, "ensemble_films"))
+
+
+# --- the workspace for ad-hoc queries ----------------------------------------------
+
+GOOD_COLLABORATION = "good_collaboration"
+
+# Repeated cast rows are counted first, so they multiply a number instead of rows.
+_GOOD_COLLABORATION_VIEW = """
+WITH member AS (SELECT film_id, person_id, count(*) AS n FROM film_cast_table GROUP BY film_id, person_id),
+scored AS (SELECT m.film_id, m.person_id, m.n, f.score FROM member m JOIN film_catalog f ON m.film_id = f.film_id),
+pairs AS (
+  SELECT a.person_id AS person_id1, b.person_id AS person_id2, sum(a.n * b.n) AS film_count,
+         try_divide(sum(a.n * b.n * a.score), sum(CASE WHEN a.score IS NOT NULL THEN a.n * b.n END)) AS average_score
+  FROM scored a JOIN scored b ON a.film_id = b.film_id AND a.person_id < b.person_id
+  GROUP BY a.person_id, b.person_id)
+SELECT person_id1, person_id2, film_count, average_score FROM pairs WHERE film_count >= 3 AND average_score >= 40
+"""
+
+
+def film_workspace_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load ``film_catalog`` and ``film_cast_table``, define the view of good collaborations and list all columns.
+
+    The view holds the pairs of :func:`cast_co_occurrence_pairs` as a query over
+    the two tables, so it shows new pairs as soon as a table is loaded anew.  One
+    row per column of the three relations, with the number of rows each one has.
+    """
+    film_catalog_load(spark, data_dir)
+    film_cast_load(spark, data_dir)
+    define_view(spark, GOOD_COLLABORATION, _GOOD_COLLABORATION_VIEW)
+    listed = None
+    for name in ("film_catalog", "film_cast_table", GOOD_COLLABORATION):
+        kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
+        columns = describe(spark, name).select(
+            F.lit(name).alias("relation"),
+            F.lit(kind).alias("kind"),
+            "position",
+            "column_name",
+            F.lower("data_type").alias("data_type"),
+            spark.table(name).select(F.count(F.lit(1))).scalar().alias("row_count"),
+        )
+        listed = columns if listed is None else listed.unionByName(columns)
+    return listed
+
+
+# --- what tells well-scored films ---------------------------------------------------
+
+
+def film_score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An entropy tree that tells current films scoring above 50 from the rest, one row per node.
+
+    It splits on the release year by order and on main genre, adult and video by
+    equality.  ``positives`` counts the films above 50 that reach a node.
+    """
+    current = current_films(spark, data_dir, with_overview=False).where(F.col("score").isNotNull() & F.col("release_year").isNotNull())
+    genre = F.coalesce(F.get("genre_ids", F.lit(0)), F.lit(0))
+    rows = current.select(
+        F.lit(1).alias("tree_id"), "film_id", F.lit(1).cast("long").alias("weight"), (F.col("score") > 50).cast("int").alias("good"),
+        "release_year", genre.alias("main_genre"), "adult", "video",
+    )
+    features = ["release_year", "main_genre", "adult", "video"]
+    nodes, _ = grow_trees(rows, features, "good", "film_id", categorical=features[1:])
+    return nodes.select("node_id", "feature", "split_value", F.col("rows").alias("films"), "positives", "prediction")
+
+
 # --- delimited exchange of scored films -----------------------------------------
 
 SCORED_FILM_SCHEMA = T.StructType(

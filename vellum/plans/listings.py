@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.functions.columns import fill_blank, flag_above, flag_contains, magnitude, rescale
-from vellum.operators.relational import above_mean, argmin
+from vellum.operators.relational import above_mean, argmin, merge_spellings
 from vellum.sources.catalog import replace_table
 from vellum.sources.tables import read_table
 
@@ -39,6 +39,26 @@ def listing_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(spark, clean_listings(read_table(spark, data_dir, "products")), "products_clean")
 
 
+LISTING_BRAND_MERGE_SQL = """
+WITH b AS (SELECT brand AS spelling, regexp_replace(brand, '^\\s+|\\s+$', '', 'g') AS trimmed FROM products WHERE NOT regexp_matches(brand, '^\\s*$')),
+c AS (SELECT lower(trimmed) AS normal, trimmed, count(*) AS n FROM b GROUP BY ALL),
+m AS (SELECT normal, trimmed AS merged_brand FROM c QUALIFY row_number() OVER (PARTITION BY normal ORDER BY n DESC, trimmed) = 1)
+SELECT spelling, merged_brand, count(*) AS product_count FROM b JOIN m ON m.normal = lower(b.trimmed) GROUP BY ALL
+"""
+
+
+def listing_brand_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge brand spellings that differ only in case or outer white space, and list what became what.
+
+    The listings are written with their merged brand as table ``products_merged``;
+    those without a brand have none there.
+    """
+    products = read_table(spark, data_dir, "products")
+    merged = merge_spellings(products, "brand", "merged_brand")
+    replace_table(spark, products.join(merged.select(F.col("spelling").alias("brand"), "merged_brand"), "brand", "left").select(*products.columns, "merged_brand"), "products_merged")
+    return merged.select("spelling", "merged_brand", F.col("rows").alias("product_count"))
+
+
 # Chart geometry: both axes span [10, 250]; x maps to [30, 440], y to [270, 30]
 # (reversed), and the radius uses both mapped to [1, 5].
 DOMAIN = (10, 250)

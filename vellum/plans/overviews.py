@@ -7,8 +7,10 @@ are runs of a-z, 0-9 or non-ASCII characters.  Null overviews give nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vellum.operators.search import match_near, match_term, postings
+from vellum.operators.relational import top_k
+from vellum.operators.search import match_near, match_term, postings, ranked
 from vellum.plans.films import CURRENT_FILMS_SQL, current_films
 
 # The same tokenising in SQL (RE2 syntax): ASCII upper case folded, then runs of
@@ -59,3 +61,30 @@ def overview_term_count(spark: SparkSession, data_dir: str, term: str = "fight")
 def overview_near_match(spark: SparkSession, data_dir: str, a: str = "love", b: str = "story", gap: int = 5) -> DataFrame:
     """Films whose overview has ``a`` and ``b`` within ``gap`` tokens of each other."""
     return match_near(current_films(spark, data_dir).select("film_id", "overview"), "film_id", "overview", a, b, gap)
+
+
+SEARCH_WORDS = ("fight", "love", "story")
+
+OVERVIEW_RANKED_SEARCH_SQL = (
+    _TOKENS_SQL
+    + """,
+docs AS (SELECT film_id, len(toks) AS len FROM tok),
+stat AS (SELECT count(*) AS n_docs, avg(len) AS avg_len FROM docs),
+hits AS (SELECT film_id, term, count(*) AS f FROM pos WHERE term IN ('fight', 'love', 'story') GROUP BY film_id, term),
+held AS (SELECT term, count(*) AS n FROM hits GROUP BY term),
+scored AS (
+  SELECT h.film_id,
+         round(sum(ln(1 + (n_docs - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * len / avg_len))), 6) AS score
+  FROM hits h JOIN held USING (term) JOIN docs d ON d.film_id = h.film_id, stat GROUP BY h.film_id)
+SELECT CAST(row_number() OVER (ORDER BY s.score DESC, s.film_id) AS INTEGER) AS rank, s.film_id, title, s.score
+FROM scored s JOIN cur ON cur.film_id = s.film_id ORDER BY rank LIMIT 10
+"""
+)
+
+
+def overview_ranked_search(spark: SparkSession, data_dir: str, words: tuple[str, ...] = SEARCH_WORDS, k: int = 10) -> DataFrame:
+    """The ``k`` films whose overviews answer a search for ``words`` best, by BM25."""
+    films = current_films(spark, data_dir).select("film_id", "title", "overview")
+    best = top_k(ranked(films, "overview", words).select("film_id", "title", "score"), [F.col("score").desc(), F.col("film_id").asc()], k)
+    listed = best.agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("last"), "film_id", "title", "score"))).alias("films"))
+    return listed.select(F.posexplode("films").alias("at", "film")).select((F.col("at") + 1).alias("rank"), "film.film_id", "film.title", "film.score")

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vellum.plans import films, overviews
+from vellum.operators.search import match_near, match_term
+from vellum.plans import films
 
 
 def csv_field(c: Column) -> Column:
@@ -41,25 +42,25 @@ def _lines(df: DataFrame, result_set: int, title: str) -> DataFrame:
 
 
 def film_sql_report_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load films (merged into ``film_catalog``) and cast (``film_cast_table``), then build the report."""
+    """Load films (merged into ``film_catalog``) and cast (``film_cast_table``), then report on these tables."""
     catalog = films.film_catalog_load(spark, data_dir)
     cast = films.film_cast_load(spark, data_dir)
     counts = catalog.select(F.count(F.lit(1)).alias("films")).select(
         "films", cast.select(F.count(F.lit(1))).scalar().alias("cast_rows")
     )
-    search = overviews.overview_term_count(spark, data_dir).select(
-        "term",
-        "film_count",
-        overviews.overview_near_match(spark, data_dir).select(F.count(F.lit(1))).scalar().alias("love_near_story"),
-    )
+    overview = catalog.select("film_id", "overview")
+    near = match_near(overview, "film_id", "overview", "love", "story")
+    search = match_term(overview, "film_id", "overview", "fight").select("term", "film_count", near.select(F.count(F.lit(1))).scalar().alias("love_near_story"))
+    pairs = films.cast_pairs(cast, catalog)
+    name = F.col("person_name").asc_nulls_last()
     sets = [
         (counts, "rows loaded"),
-        (films.high_score_share(spark, data_dir), "share of films scoring above 50"),
-        (films.top_scored_films(spark, data_dir).orderBy(F.col("score").desc(), F.col("title").asc_nulls_last(), "film_id"), "top scored films"),
-        (films.prolific_cast_top5(spark, data_dir).orderBy(F.col("film_count").desc(), F.col("person_name").asc_nulls_last(), "person_id"), "most credited cast"),
-        (films.high_scoring_cast(spark, data_dir).orderBy(F.col("average_score").desc(), F.col("person_name").asc_nulls_last(), "person_id"), "high scoring cast"),
-        (films.co_occurrence_summary(spark, data_dir), "collaboration pairs"),
-        (films.best_collaborators(spark, data_dir).orderBy(F.col("collaboration_score").desc(), F.col("person_name").asc_nulls_last(), "person_id"), "best collaborators"),
+        (films.share_above(catalog), "share of films scoring above 50"),
+        (films.top_scored(catalog).orderBy(F.col("score").desc(), F.col("title").asc_nulls_last(), "film_id"), "top scored films"),
+        (films.prolific_cast(cast).orderBy(F.col("film_count").desc(), name, "person_id"), "most credited cast"),
+        (films.high_scorers(cast, catalog).orderBy(F.col("average_score").desc(), name, "person_id"), "high scoring cast"),
+        (films.pair_summary(pairs), "collaboration pairs"),
+        (films.top_collaborators(cast, pairs).orderBy(F.col("collaboration_score").desc(), name, "person_id"), "best collaborators"),
         (search, "overview search"),
     ]
     report = None

@@ -46,6 +46,21 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: S
     return spark.table(name)
 
 
+def define_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Store ``query`` as view ``name``, in place of an earlier one.
+
+    The query is run anew whenever the view is read, so it follows tables that
+    are loaded again.  It may name tables and views of the catalog only.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
+    return spark.table(name)
+
+
+def drop_view(spark: SparkSession, name: str) -> None:
+    """Remove view ``name`` if there is one; the tables it reads stay."""
+    spark.sql(f"DROP VIEW IF EXISTS {_quote(name)}")
+
+
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     """The table's properties, or an empty dict when the table does not exist."""
     if not spark.catalog.tableExists(name):

@@ -62,6 +62,8 @@ SCHEMAS: dict[str, T.StructType] = {
             ("credit_order", _I, True),
         ]
     ),
+    "ensemble_films": _schema([("film_id", _L, False), ("score", _L, True)]),
+    "ensemble_cast": _schema([("film_id", _L, False), ("person_id", _L, False), ("credit_order", _I, True)]),
     "similar_pages": _schema(
         [
             ("request_id", _L, False),
