@@ -34,7 +34,7 @@ def test_same_as_library(vocabulary, library):
     encoder = Encoder(vocabulary)
     texts = [made_up(rng, rng.randrange(80)) for _ in range(1500)] + ["a" * 3000, " " * 500, "ab" * 1000, "<|endoftext|>", ""]
     for part in (texts[:700], texts[700:]):
-        assert encoder.encode(part) == [library.encode_ordinary(t) for t in part]
+        assert [ids.tolist() for ids in encoder.encode(part)] == [library.encode_ordinary(t) for t in part]
 
 
 def test_appends_and_edits(vocabulary):

@@ -14,14 +14,15 @@ old ones.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ from vellum.llm.frames import id_of, key_of
 
 #: Texts are split at these patterns first; each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Remembered pieces of text, and remembered pairs of tokens, in a worker.
-REMEMBERED = 100_000
+#: Pieces of text that a worker remembers at least, and pairs of tokens that it remembers at most.
+REMEMBERED = 250_000
+PAIRS = 500_000
 
 
 class Vocabulary:
@@ -66,7 +68,7 @@ class Vocabulary:
         border.  These would have merged if their rank came before the merges
         that consumed either of them; of equal ranks the left pair goes first.
         """
-        if len(self.pairs) >= REMEMBERED:
+        if len(self.pairs) >= PAIRS:
             self.pairs.clear()
         self.pairs[left << 32 | right] = result = self.halves[right] is not None and self._stay_apart(left, right)
         return result
@@ -100,11 +102,16 @@ class Prefixes:
         self._extend(len(self.data))
 
     def _extend(self, until: int) -> None:
-        """Find the last tokens of the prefixes up to ``until`` bytes."""
+        """Find the last tokens of the prefixes up to ``until`` bytes.
+
+        Only one token is valid, so they may be tried in any order.  Most often it
+        is the last token of the prefix before with one more byte, or that byte alone.
+        """
         words, data, last = self.vocabulary, self.data, self.last
-        rank, pair, longest = words.ranks.get, words.pairs.get, words.longest
+        rank, pair, longest, tokens = words.ranks.get, words.pairs.get, words.longest, words.tokens
         for end in range(len(last) + 1, until + 1):
-            for start in range(end - longest if end > longest else 0, end):
+            grown = end - 1 - len(tokens[last[-1]]) if last else 0
+            for start in chain((grown, end - 1), range(end - longest if end > longest else 0, end)):
                 token = rank(data[start:end])
                 if token is None:
                     continue
@@ -137,7 +144,7 @@ class Prefixes:
 
     def become(self, data: bytes) -> None:
         """Change to another byte string; prefixes in common stay as they are."""
-        same = len(commonprefix((self.data, data)))
+        same = next((i for i, (a, b) in enumerate(zip(self.data, data, strict=False)) if a != b), min(len(self.data), len(data)))
         self.data, self.last = data, self.last[:same]
         self._extend(len(data))
 
@@ -151,31 +158,44 @@ class Prefixes:
 
 
 class Encoder:
-    """Encodes texts piece by piece and remembers the pieces, as words come again and again."""
+    """Encodes texts piece by piece and remembers the pieces, as words come again and again.
+
+    Token ids are kept as bytes of 32-bit numbers, which take little room and are put
+    together at once.  When ``known`` is full it becomes ``older``, from where pieces
+    are taken back when they come again; those that do not are forgotten with it.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.split = regex.compile(PATTERN).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def forget(self) -> None:
+        """Free the memory of all pieces."""
+        self.known, self.older = {}, {}
 
     def learn(self, pieces: set[str]) -> None:
         """Encode new pieces in order, so that each goes on from the prefix it shares with the one before."""
         walk = Prefixes(self.vocabulary)
-        for piece in sorted(pieces - self.known.keys()):
+        new = pieces - self.known.keys()
+        for piece in new & self.older.keys():
+            self.known[piece] = self.older[piece]
+        for piece in sorted(new - self.older.keys()):
             data = piece.encode()
             whole = self.vocabulary.ranks.get(data)
             if whole is None:
                 walk.become(data)
-            self.known[piece] = tuple(walk.tokens()) if whole is None else (whole,)
+            self.known[piece] = array("i", walk.tokens() if whole is None else (whole,)).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         split = [self.split(t) for t in texts]
         if len(self.known) >= REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         self.learn(set(chain.from_iterable(split)))
-        known = self.known
-        return [list(chain.from_iterable([known[p] for p in pieces])) for pieces in split]
+        ids = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(ids, pieces)), np.int32) for pieces in split]
 
 
 @lru_cache(maxsize=2)
@@ -206,10 +226,12 @@ def encode(docs: DataFrame, vocabulary: str | Path, id_column: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(file)
         for batch in _parts(batches):
-            found = [np.array(f, np.int32) for f in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
+            found = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])])
             tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found)))
             yield _with(batch.select([0]), "tokens", tokens)
+        # The worker goes on to other tasks, which may need the memory.
+        encoder.forget()
 
     return docs.select(key_of(id_column).alias("key"), F.col(text_column).alias("text")).mapInArrow(run, "key long, tokens array<int>").select(
         id_of("key").alias(id_column), "tokens"
@@ -223,7 +245,10 @@ def decode(encoded: DataFrame, vocabulary: str | Path) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _encoder(file).vocabulary.tokens
         for batch in _parts(batches):
-            found = [b"".join(map(tokens.__getitem__, t or ())) for t in batch.column("tokens").to_pylist()]
+            ids = batch.column("tokens")
+            parts = list(map(tokens.__getitem__, ids.flatten().to_numpy().tolist()))
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
+            found = [b"".join(parts[start:end]) for start, end in zip([0, *ends], ends, strict=False)]
             yield _with(batch, "decoded", pa.array(found, pa.binary()))
 
     return encoded.mapInArrow(run, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, decoded binary")
