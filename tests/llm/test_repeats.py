@@ -50,3 +50,15 @@ def test_empty_table_and_null_ids(spark):
     assert remove_repeats(spark.createDataFrame([], schema)).count() == 0
     rows = remove_repeats(spark.createDataFrame([(None, "a b c d"), (1, "x a b c")], schema), size=3).collect()
     assert {(r.doc_id, r.kept_text) for r in rows} == {(None, "d"), (1, "x")}
+
+
+def test_rows_that_share_an_id(spark):
+    """Each row is cleaned by its own text, whether ids are null, repeated or fine."""
+    texts = made_up_texts()
+    rows = [(None if i % 3 == 0 else i % 7 if i % 3 == 1 else i, t) for i, t in texts.items()]
+    unique = " ".join(f"lone{i}" for i in range(40))
+    rows += [(None, unique), (None, "end"), (2, unique + " tail"), (2, None)] + [(5, "one two three four five six seven")] * 2
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), size=6).collect()
+    expected = plain(dict(enumerate(t for _, t in rows)), 6)
+    order = lambda r: (r[0] is None, r[0] or 0, r[1:])
+    assert sorted([(r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in got], key=order) == sorted([(rows[i][0], *found) for i, found in expected.items()], key=order)

@@ -141,7 +141,8 @@ def _remove(size: int):
                 starts = [np.empty(0, np.int64)]
                 for r in range(texts.rows):
                     if (packed := found[texts.first + r]).is_valid:
-                        starts.append(unpack(packed.as_buffer()) + words.offsets[r])
+                        places = unpack(packed.as_buffer()) + words.offsets[r]
+                        starts.append(places[places + size <= words.offsets[r + 1]])
                 removed = covered(np.concatenate(starts), size, len(words.starts))
                 yield _without(batch, texts, words, removed)
 
@@ -189,17 +190,17 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     positions, end exclusive, as long as possible) and ``kept_text`` (the other
     words, one blank between them).
 
-    A null or empty text has no words.  Ids are whole numbers and should be
-    unique: rows that share an id (null counts as one) are cleaned at each
-    other's places too.  Other columns of ``docs`` are ignored.  Hashes have 64
+    A null or empty text has no words.  Rows that share an id, null included, are
+    texts of their own.  Other columns of ``docs`` are ignored.  Hashes have 64
     bits; in a corpus of n windows a window is taken for a repeated one by
     mistake with a probability of n / 2**64.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.select(key_of(id_column).alias("key"), F.col(text_column).alias("text"))
+    # Rows with the same id and text share a key, which does no harm: they are cleaned alike.
+    keyed = docs.select(key_of(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("key", F.xxhash64("id", "text"))
     repeated = (
-        keyed.mapInArrow(_announce(size, buckets), _PLACES)
+        keyed.select("key", "text").mapInArrow(_announce(size, buckets), _PLACES)
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _count(bucket, buckets), _PLACES)
         .groupBy("bucket")
@@ -207,7 +208,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     return (
         keyed.join(repeated, "key", "left")
-        .select("key", "text", "places")
+        .select("id", "text", "places")
         .mapInArrow(_remove(size), "key long, n_words long, n_removed long, removed array<struct<start int, end int>>, kept_text string")
         .select(id_of("key").alias(id_column), "n_words", "n_removed", "removed", "kept_text")
     )
