@@ -53,3 +53,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert {(r.doc_id, r.n_words, len(r.hits)) for r in find_leaks(docs, none).collect()} == {(1, 2, 0), (None, 0, 0)}
     assert find_leaks(docs.limit(0), none).count() == 0
+
+
+def test_rows_that_share_an_id(spark):
+    """Each row keeps its own hits; the texts are made up for the test."""
+    item = " ".join(f"w{i}" for i in range(12))
+    rows = [(None, item), (None, "clean"), (7, f"x {item}"), (7, None), (7, "clean"), (7, "clean")]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    got = [(r.doc_id, r.n_words, len(r.hits)) for r in found.collect()]
+    assert sorted(got, key=str) == sorted([(None, 12, 12), (None, 1, 0), (7, 13, 12), (7, 0, 0), (7, 1, 0), (7, 1, 0)], key=str)

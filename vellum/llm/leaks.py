@@ -25,7 +25,7 @@ GRAM = 5
 #: Training fingerprints that match no benchmark fingerprint in their last bits stay out of the join.
 SLOTS = 1 << 20
 
-_FOUND = "id long, n_words int, size int, whole boolean, print long, at int, left array<long>, right array<long>"
+_FOUND = "id long, doc long, n_words int, size int, whole boolean, print long, at int, left array<long>, right array<long>"
 
 
 def _smallest(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -53,6 +53,7 @@ def _rows(ids: np.ndarray, words: Words, size: int, whole: bool, prints: np.ndar
     return pa.RecordBatch.from_arrays(
         [
             pa.array(ids[rows]),
+            pa.nulls(len(at), pa.int64()),
             pa.nulls(len(at), pa.int32()),
             pa.array(np.full(len(at), size, np.int32)),
             pa.array(np.full(len(at), whole)),
@@ -61,14 +62,14 @@ def _rows(ids: np.ndarray, words: Words, size: int, whole: bool, prints: np.ndar
             _lists(words.hashes, left, at, True),
             _lists(words.hashes, at + size, right, False),
         ],
-        ["id", "n_words", "size", "whole", "print", "at", "left", "right"],
+        ["id", "doc", "n_words", "size", "whole", "print", "at", "left", "right"],
     )
 
 
 def _fingerprints(wanted: np.ndarray | None, sizes: tuple[int, ...]):
     """Fingerprints of benchmark items (``wanted`` is None), or those of texts that an item may have.
 
-    For texts, a row with the number of words and no fingerprint comes first.
+    For texts, a row with the id, the number of words and no fingerprint comes first.
     ``sizes`` are the lengths of short items to look up whole.
     """
 
@@ -82,7 +83,7 @@ def _fingerprints(wanted: np.ndarray | None, sizes: tuple[int, ...]):
                     none = np.empty(0, np.int64)
                     total = _rows(ids, words, GRAM, False, none.view(np.uint64), none)
                     empty = [pa.nulls(len(ids), f.type) for f in total.schema]
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts.astype(np.int32)), *empty[2:]], total.schema.names)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), batch.column(2).slice(texts.first, texts.rows), pa.array(counts.astype(np.int32)), *empty[3:]], total.schema.names)
                 grams, prints = words.windows(GRAM)
                 hashes = np.zeros(len(words.hashes), np.uint64)
                 hashes[grams] = prints
@@ -117,13 +118,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", ite
 
     Words are letters and digits (and all characters beyond ASCII), with A-Z
     lower-cased.  An item with fewer words counts only as a whole; one without
-    words never occurs.  Returns one row for each id of ``docs``: ``n_words``,
+    words never occurs.  Returns one row for each row of ``docs``: the id, ``n_words``,
     ``hits`` (sorted positions of the words hit) and ``items`` (sorted ids of the
     items found).  Both arrays are empty for clean texts.
 
-    Null texts have no words.  Ids are whole numbers; rows of ``docs`` with the
-    same id (null counts as one) give one row with the hits of all and the
-    largest ``n_words``.  Repeated items, and items with a null id, are searched
+    Null texts have no words.  Ids are whole numbers; rows of ``docs`` that share
+    an id, null included, each keep their own hits.  Repeated items, and items with a null id, are searched
     but a null id is not listed.  Other columns are ignored.
     """
     prints = items.select(key_of(item_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(_fingerprints(None, tuple(range(1, WINDOW))), _FOUND)
@@ -132,13 +132,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", ite
     wanted[slots.toPandas()["slot"].to_numpy(np.int64)] = True
     sizes = tuple(r["size"] for r in prints.where("whole").select("size").distinct().collect())
 
-    found = docs.select(key_of(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(_fingerprints(wanted, sizes), _FOUND)
+    # Rows with the same id and text share a key and are told apart by their number alone.
+    keyed = docs.select(F.xxhash64(key_of(id_column), text_column).alias("id"), F.col(text_column).alias("text"), key_of(id_column).alias("doc"))
+    found = keyed.mapInArrow(_fingerprints(wanted, sizes), _FOUND)
     own = prints.select("print", "whole", F.col("id").alias("item"), F.col("left").alias("item_left"), F.col("right").alias("item_right")).distinct()
     # Rows without a fingerprint carry the word counts; a key of their own keeps them out of one partition.
     matched = found.withColumns({"print": F.coalesce("print", F.xxhash64("id")), "whole": F.coalesce("whole", F.lit(False))}).join(own, ["print", "whole"], "left")
     before, after = _equal_run(F.col("left"), F.col("item_left")), _equal_run(F.col("right"), F.col("item_right"))
     spans = matched.select(
         "id",
+        "doc",
         "n_words",
         "item",
         (F.col("at") - before).alias("start"),
@@ -147,9 +150,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", ite
     )
     real = F.col("whole") | (F.col("end") - F.col("start") >= WINDOW)
     per_doc = spans.groupBy("id").agg(
+        F.max("doc").alias("doc"),
+        F.count("doc").cast("int").alias("copies"),
         F.max("n_words").cast("long").alias("n_words"),
         F.collect_set(F.when(real, F.struct("start", "end"))).alias("spans"),
         F.collect_set(F.when(real & (F.col("item") != F.lit(NULL_KEY)), F.col("item"))).alias("items"),
     )
     hits = F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1)))))
-    return per_doc.select(id_of("id").alias(id_column), "n_words", hits.alias("hits"), F.array_sort("items").alias("items"))
+    found = per_doc.select(id_of("doc").alias(id_column), "copies", "n_words", hits.alias("hits"), F.array_sort("items").alias("items"))
+    return found.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).drop("copies")
