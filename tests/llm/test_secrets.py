@@ -58,3 +58,14 @@ def test_copied_documents_keep_their_credentials(spark):
 def test_mask(spark):
     row = spark.range(1).select(F.lit("é ab cd ef").alias("text"), F.expr("array(named_struct('start', 2, 'end', 4), named_struct('start', 3, 'end', 7))").alias("spans"))
     assert row.select(mask(F.col("text"), F.col("spans"))).first()[0] == "é [secret] ef"
+
+
+def test_examples_among_the_findings_of_patterns(spark):
+    """A made-up key that many unrelated texts have is an example; one that stays in a source is live."""
+    rng = random.Random(8)
+    words = lambda: " ".join(f"w{rng.randrange(10_000)}" for _ in range(30))
+    rows = [(i, f"{words()} password=example-0001 {words()}", f"s{i}") for i in range(9)]
+    rows += [(20, f"{words()} password=own-key-7Q {words()}", "s1"), (21, f"{words()} password=own-key-7Q {words()}", "s1")]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_owners=SECRET_OWNERS).collect()
+    assert all(len(r.base) == 1 and r.base == r.spans for r in found)
+    assert {r.doc_id: (r.ownership[0].owners, r.ownership[0].live) for r in found} == {i: (9, False) for i in range(9)} | {20: (1, True), 21: (1, True)}

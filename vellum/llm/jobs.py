@@ -102,7 +102,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secrets.find_secrets(table(spark, data_dir, "documents"), most_owners=SECRET_OWNERS)
     kinds = F.col("base.kind")
     counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
-    return found.select("doc_id", *counts, _digest(_listed(F.col("base"))).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    live = F.size(F.filter("ownership", lambda s: s["live"])).cast("long").alias("n_live")
+    return found.select("doc_id", *counts, _digest(_listed(F.col("base"))).alias("base_sha256"), _listed(F.col("spans")).alias("spans"), live)
 
 
 def document_privacy(spark: SparkSession, data_dir: str) -> DataFrame:

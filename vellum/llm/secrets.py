@@ -4,8 +4,9 @@ Three kinds of findings come from patterns alone.  A fourth, looser pattern find
 any long token that mixes letters and digits; most of these are harmless.  What
 tells is the whole corpus: a token that turns up with many owners is an example
 that people copy, one that stays with a single owner looks like a live
-credential.  Tokens are counted by distinct repositories and owners under their
-hashes, and only those of few owners are reported.  A document that was copied
+credential.  All findings are counted by distinct repositories and owners under
+their hashes.  Of the loose ones, only those of few owners are reported; those of
+the patterns are told apart by it.  A document that was copied
 takes its credentials along, so near copies of one text count as one owner.
 
 Everything here is made of Spark SQL functions.  Positions count characters.
@@ -33,7 +34,7 @@ PRINTS = 8
 
 
 def _spans(kind: str, pattern: str, group: int, least: int) -> Column:
-    """Start, end and hash of the matches of a pattern whose group is long enough.
+    """Start, end and hash (of kind and value) of the matches of a pattern whose group is long enough.
 
     The text between matches comes from splitting it at the pattern, so a match
     starts after all pieces and matches before it.
@@ -47,7 +48,7 @@ def _spans(kind: str, pattern: str, group: int, least: int) -> Column:
     def add(seen: Column, part: Column) -> Column:
         start = seen["at"] + F.length(part["before"])
         end = start + F.coalesce(F.length(part["whole"]), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), F.xxhash64(part["value"]).alias("hash"))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), F.xxhash64(F.lit(kind), part["value"]).alias("hash"))
         long_enough = F.length(part["value"]) >= least
         return F.struct(end.alias("at"), F.when(long_enough, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
@@ -93,7 +94,9 @@ def find_secrets(
     Returns one row for each row of ``docs``: the id, ``base`` (findings of the
     three patterns) and ``spans`` (those and the tokens of few owners that lie
     outside them, as kind ``owned``), both as arrays of kind, start and end,
-    ordered by start and kind.
+    ordered by start and kind; and ``ownership``, which adds to each of the ``spans``
+    how many ``owners`` and ``repositories`` have it and whether it is ``live``, not
+    an example that many have.  Findings of the patterns stay whatever it says.
 
     A null text is empty.  A null repository or owner counts as one of its own.
     Rows that share an id each keep their own findings.  Copies and near copies
@@ -110,26 +113,30 @@ def find_secrets(
     found = saved(
         texts.select("key", "repository", "owner", "text", base.alias("base"), _spans("owned", TOKEN, 1, 20).alias("tokens"))
         .withColumn("tokens", F.filter("tokens", apart))
-        .withColumn("prints", F.when(F.size("tokens") > 0, _prints(F.col("text"))))
+        .withColumn("prints", F.when(F.size("base") + F.size("tokens") > 0, _prints(F.col("text"))))
         .drop("text"),
         "secret-candidates",
     )
-    tokens = found.select("key", "repository", "owner", F.explode("tokens.hash").alias("hash"))
+    every = found.withColumn("hash", F.explode(F.concat("base.hash", "tokens.hash")))
     owners = (
-        tokens.groupBy("hash", "repository", "owner").agg(F.lit(1))
+        every.groupBy("hash", "repository", "owner").agg(F.lit(1))
         .groupBy("hash").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     )
     # The hash function under which most copies fall together tells how many texts there are.
     originals = (
-        found.select("prints", F.explode("tokens.hash").alias("hash")).select("hash", F.posexplode("prints").alias("place", "print")).distinct()
+        every.select("hash", F.posexplode("prints").alias("place", "print")).distinct()
         .groupBy("hash", "place").count()
         .groupBy("hash").agg(F.min("count").alias("originals"))
     )
     few = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_owners)
-    owned = owners.join(originals, "hash").where(few | (F.col("originals") <= most_owners)).select("hash")
-    live = tokens.join(owned, "hash").groupBy("key").agg(F.collect_set("hash").alias("live"))
-    spans = F.concat("base", F.filter("tokens", lambda t: F.coalesce(F.array_contains("live", t["hash"]), F.lit(False))))
-    return found.join(live, "key", "left").select(id_of("key").alias(id_column), _in_order(F.col("base")).alias("base"), _in_order(spans).alias("spans"))
+    facts = owners.join(originals, "hash").select("hash", F.struct("owners", "repositories", (few | (F.col("originals") <= most_owners)).alias("live")).alias("fact"))
+    facts = every.select("key", "hash").distinct().join(facts, "hash").groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("hash", "fact"))).alias("facts"))
+    spans = F.concat("base", F.filter("tokens", lambda t: F.coalesce(F.col("facts")[t["hash"]]["live"], F.lit(False))))
+    told = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), F.col("facts")[s["hash"]].alias("fact")))
+    ownership = F.transform(F.sort_array(told), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), *[s["fact"][n].alias(n) for n in ("owners", "repositories", "live")]))
+    return found.join(facts, "key", "left").select(
+        id_of("key").alias(id_column), _in_order(F.col("base")).alias("base"), _in_order(spans).alias("spans"), ownership.alias("ownership")
+    )
 
 
 def mask(text: Column, spans: Column, label: str = "[secret]") -> Column:
