@@ -351,7 +351,9 @@ def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = FOLDS) -
 def svm_grid_search(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Ten-fold search over kernel and C on standardised training rows with train scores and fit time."""
     train, _, names = _train_test_scaled(spark, data_dir)
-    base = adaptive_cut(with_folds(train.select("reading_id", LABEL, *names), "reading_id", LABEL, folds))
+    base = train.select("reading_id", LABEL, *names)
+    # Fits make many short passes, so the rows stay in as few parts as they were read in.
+    base = adaptive_cut(with_folds(base, "reading_id", LABEL, folds).coalesce(base.rdd.getNumPartitions()))
     rows = []
     for kernel in SVM_KERNELS:
         if kernel == "rbf":
