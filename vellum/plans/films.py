@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vellum.operators.cooccurrence import co_occurrence, collaborator_scores, high_scoring_members
+from vellum.operators.history import with_versions
 from vellum.operators.relational import group_count, percent_where, top_k
+from vellum.operators.separation import busiest_member, separation
 from vellum.operators.trees import grow_trees
-from vellum.sources.catalog import define_view, describe, latest_per_key, replace_table, upsert_latest
+from vellum.sources.catalog import BUCKET, define_view, describe, latest_per_key, merge_buckets, replace_table, upsert_latest
 from vellum.sources.delimited import read_delimited, write_delimited
 from vellum.sources.tables import read_table
 
@@ -82,6 +84,55 @@ def film_cast_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(spark, film_cast(spark, data_dir), "film_cast_table")
 
 
+# --- versions of films ------------------------------------------------------
+
+FILM_CATALOG_HISTORY_SQL = """
+WITH imports AS (
+  SELECT film_id, updated_at, title, score, popularity FROM films
+  QUALIFY row_number() OVER (PARTITION BY film_id, updated_at
+    ORDER BY score DESC NULLS LAST, popularity DESC NULLS LAST, title DESC NULLS LAST) = 1),
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w
+    OR score IS DISTINCT FROM lag(score) OVER w OR popularity IS DISTINCT FROM lag(popularity) OVER w AS starts
+  FROM imports WINDOW w AS (PARTITION BY film_id ORDER BY updated_at))
+SELECT film_id, CAST(row_number() OVER w AS INTEGER) AS version, title, score, popularity,
+       updated_at AS valid_from, lead(updated_at) OVER w AS valid_to
+FROM compared WHERE starts WINDOW w AS (PARTITION BY film_id ORDER BY updated_at)
+"""
+
+FILM_HISTORY = "film_history"
+_VERSIONED = ["title", "score", "popularity"]
+
+
+def merge_film_history(spark: SparkSession, imports: DataFrame, name: str = FILM_HISTORY) -> DataFrame:
+    """Merge film imports into history table ``name`` and return all versions of all films.
+
+    The table keeps every import beside the version it belongs to, since an
+    import that arrives late may split the period of a version in two.  Of
+    several imports of a film at one time the greatest by score, popularity and
+    title counts.  The result is the same in whatever order and number of
+    batches imports arrive.
+    """
+    columns = ["film_id", "updated_at", *_VERSIONED]
+    one = ["score", "popularity", "title"]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        chosen = latest_per_key(rows.select(BUCKET, *columns), [BUCKET, "film_id", "updated_at"], one)
+        return with_versions(chosen, [BUCKET, "film_id"], "updated_at", _VERSIONED)
+
+    incoming = latest_per_key(imports.select(columns), ["film_id", "updated_at"], one)
+    stored = merge_buckets(spark, incoming, name, ["film_id"], merge)
+    return stored.where("updated_at = valid_from").select("film_id", "version", *_VERSIONED, "valid_from", "valid_to")
+
+
+def film_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the film imports into table ``film_history``: each version of a film and when it was valid.
+
+    As with ``film_catalog``, imports from any folder are merged.
+    """
+    return merge_film_history(spark, films(spark, data_dir))
+
+
 # --- catalogue reports -----------------------------------------------------
 
 TOP_SCORED_FILMS_SQL = f"""
@@ -300,6 +351,13 @@ def film_workspace_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed
 
 
+def cast_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest chain of shared films from the person with the most films to every cast member."""
+    cast = film_cast(spark, data_dir).select("person_id", "film_id")
+    start = busiest_member(cast, "person_id", "film_id")
+    return separation(cast, start, "person_id", "film_id").withColumnRenamed("via", "via_person_id")
+
+
 # --- what tells well-scored films ---------------------------------------------------
 
 

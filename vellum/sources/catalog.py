@@ -9,7 +9,7 @@ Earlier snapshots are left where they are; they are the table's history.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,3 +120,57 @@ def upsert_latest(
     else:
         merged = latest_per_key(incoming, key, order)
     return replace_table(spark, merged, name, partition_by)
+
+
+BUCKET = "bucket"
+_BUCKETS = "buckets"
+
+
+def merge_buckets(
+    spark: SparkSession,
+    incoming: DataFrame,
+    name: str,
+    key: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    buckets: int = 32,
+) -> DataFrame:
+    """Merge ``incoming`` into table ``name``, writing only the buckets that its keys fall into.
+
+    Rows are dealt to buckets by a hash of ``key``.  ``merge`` gets the stored
+    and the new rows of the touched buckets, with the column ``bucket``, and
+    returns the rows to store; it must keep that column and treat each key by
+    itself.  Columns that it adds are null in the new rows it gets.  Each bucket
+    is read and written by one task, so ``buckets``, which a table keeps from its
+    first merge on, should suit the size it will grow to.
+
+    Touched buckets are written to a new folder and the table's partitions are
+    then pointed there one by one.  A key is in one bucket, so readers never see
+    half of its rows, and a merge that failed midway can be run again.
+    """
+    known = table_properties(spark, name)
+    buckets = int(known.get(_BUCKETS, buckets))
+    dealt = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+    touched = [r[0] for r in dealt.select(BUCKET).distinct().collect()]
+    if known:
+        spark.catalog.refreshTable(name)
+        stored = spark.table(name).where(F.col(BUCKET).isin(touched))
+        dealt = stored.unionByName(dealt, allowMissingColumns=True)
+    merged = merge(dealt.repartition(BUCKET))
+    location = fresh_dir(spark, f"tables/{name}")
+    merged.write.partitionBy(BUCKET).parquet(location)
+    if not known:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in merged.schema)
+        spark.sql(
+            f"CREATE TABLE {_quote(name)} ({columns}) USING parquet PARTITIONED BY ({BUCKET}) "
+            f"LOCATION '{location}' TBLPROPERTIES ('{_BUCKETS}' = '{buckets}')"
+        )
+    places = {b: f"PARTITION ({BUCKET} = {b})" for b in touched}
+    listed = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
+    added = [f"{part} LOCATION '{location}/{BUCKET}={b}'" for b, part in places.items() if f"{BUCKET}={b}" not in listed]
+    if added:
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD {' '.join(added)}")
+    for b, part in places.items():
+        if f"{BUCKET}={b}" in listed:
+            spark.sql(f"ALTER TABLE {_quote(name)} {part} SET LOCATION '{location}/{BUCKET}={b}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
