@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter
 
-from vellum.llm.quality import judge_quality
+from pyspark.sql import functions as F
+
+from vellum.llm.quality import judge_quality, likelihood_ratios
 
 
 def plain(text):
@@ -40,3 +42,10 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert judge_quality(none, none).count() == 0
     assert judge_quality(spark.createDataFrame([(None, "a b")], none.schema), none).first().accepted
+
+
+def test_every_trusted_text_counts(spark):
+    # Made-up texts: only the very last ones have the word that sets trusted texts apart.
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id >= 29900, 'rare rare', IF(id % 2 = 0, 'plain', 'other')) AS text")
+    ratios = likelihood_ratios(docs.withColumnRenamed("doc_id", "key"), docs.where("doc_id % 2 = 0 OR doc_id >= 29900").select(F.col("doc_id").alias("key")))
+    assert (ratios > 0.4).sum() == 3 and (ratios < -2).sum() == 1

@@ -21,8 +21,6 @@ from vellum.llm.words import PLAIN_WORD, Texts, Words, byte_class, covered, in_r
 
 #: Hashed words and pairs are counted in this many places.
 PLACES = 1 << 16
-#: Most trusted texts to learn from; which ones depends on a hash of the id.
-TRUSTED_ROWS = 20_000
 #: A text below this mean log-likelihood ratio is not kept.
 THRESHOLD = -0.12
 #: Trusted counts that every place starts with, as many as the raw model expects there.
@@ -73,19 +71,17 @@ def _places(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return places.astype(np.int64), np.concatenate([rows, rows[pairs]])
 
 
-def _count(trusted: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, PLACES), np.int64)
-        for batch in batches:
-            good = np.isin(batch.column(0).to_numpy(), trusted)
-            for texts in texts_of(batch.column(1)):
-                places, rows = _places(words_of(texts))
-                total[0] += np.bincount(places, minlength=PLACES)
-                total[1] += np.bincount(places[good[texts.first + rows]], minlength=PLACES)
-        seen = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[0][seen]), pa.array(total[1][seen])], ["place", "raw", "trusted"])
-
-    return run
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each place occurs in all texts and in those marked as good."""
+    total = np.zeros((2, PLACES), np.int64)
+    for batch in batches:
+        good = batch.column(0).to_numpy(zero_copy_only=False)
+        for texts in texts_of(batch.column(1)):
+            places, rows = _places(words_of(texts))
+            total[0] += np.bincount(places, minlength=PLACES)
+            total[1] += np.bincount(places[good[texts.first + rows]], minlength=PLACES)
+    seen = np.flatnonzero(total[0])
+    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[0][seen]), pa.array(total[1][seen])], ["place", "raw", "trusted"])
 
 
 def _score(ratios: np.ndarray):
@@ -106,11 +102,11 @@ def _score(ratios: np.ndarray):
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """The log ratio of trusted to raw frequency of each place, near 0 where little was counted.
 
-    The raw model counts every text of ``docs`` (key, text); the trusted one
-    those whose key is in ``trusted``, at most TRUSTED_ROWS keys.
+    The raw model counts every text of ``docs`` (key, text); the trusted one every
+    text whose key is in ``trusted``, which has each key once.
     """
-    some = trusted.orderBy(F.xxhash64("key"), "key").limit(TRUSTED_ROWS).toPandas()["key"].to_numpy(np.int64)
-    counts = docs.mapInArrow(_count(some), "place int, raw long, trusted long").groupBy("place").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
+    marked = docs.join(trusted.withColumn("good", F.lit(True)), "key", "left").select(F.coalesce("good", F.lit(False)).alias("good"), "text")
+    counts = marked.mapInArrow(_count, "place int, raw long, trusted long").groupBy("place").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
     found = counts.toPandas()
     raw, good = np.zeros(PLACES), np.zeros(PLACES)
     raw[found["place"]] = found["raw"]
