@@ -105,7 +105,8 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     The raw model counts every text of ``docs`` (key, text); the trusted one every
     text whose key is in ``trusted``, which has each key once.
     """
-    marked = docs.join(trusted.withColumn("good", F.lit(True)), "key", "left").select(F.coalesce("good", F.lit(False)).alias("good"), "text")
+    # Sorted and merged at any size, so that the cost of a large corpus is known from a small one.
+    marked = docs.join(trusted.withColumn("good", F.lit(True)).hint("merge"), "key", "left").select(F.coalesce("good", F.lit(False)).alias("good"), "text")
     counts = marked.mapInArrow(_count, "place int, raw long, trusted long").groupBy("place").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
     found = counts.toPandas()
     raw, good = np.zeros(PLACES), np.zeros(PLACES)
