@@ -138,3 +138,20 @@ def test_restarted_scoring_equals_one_run(spark, database, sf001):
     assert parts.count() == whole.count() and parts.exceptAll(whole).count() == 0
     assert spark.read.parquet(f"{folder}/home/set_aside").count() == readings.count() - whole.count()
     assert scoring.eye_state_stream_scoring(spark, sf001).exceptAll(whole).count() == 0
+
+
+def test_trees_are_the_same_however_many_rows_a_task_takes(spark):
+    kinds = "element_at(array('a', 'b', 'c', 'é', NULL), CAST(1 + pmod(hash(id, 3), 5) AS INT))"
+    rows = spark.range(600).selectExpr(
+        "CAST(1 + id % 3 AS INT) AS tree_id", "id", "id % 4 AS weight", "IF(hash(id, 1) % 7 = 0, NULL, hash(id, 1) % 5) AS x",
+        "hash(id, 2) % 9 AS z", f"{kinds} AS kind", "hash(id, 4) % 2 = 0 AS flag",
+        "CAST(hash(id, 1) % 5 + hash(id, 2) % 9 + hash(id, 5) % 3 > 0 AS INT) AS y",
+    )
+    for features, categorical in ((["x", "z"], []), (["x", "kind", "z", "flag"], ["kind", "flag", "z"])):
+        found = []
+        for task_rows in (120, 10_000):
+            nodes, leaves = grow_trees(rows, features, "y", "id", categorical=categorical, task_rows=task_rows)
+            nodes = sorted((r.tree_id, r.node_id, r.depth, r.kind, r.feature, r.split_value, round(r.gain or 0, 9), r.rows, r.positives, r.prediction) for r in nodes.collect())
+            found.append((nodes, sorted(map(tuple, leaves.collect()))))
+        assert len(found[0][0]) > 9 and len(found[0][1]) == 600
+        assert found[0] == found[1]
