@@ -9,9 +9,11 @@ reading id, so it does not move when data is re-partitioned or grows.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -322,12 +324,20 @@ SVM_CS = (0.0001, 0.1, 100.0)
 FOLDS = 10
 
 
+def warn_if_cut_off(model: RandomForestClassificationModel, wanted: int) -> None:
+    """Warn if a tree is as deep as MLlib allows although ``wanted`` levels were asked for."""
+    deepest = max(tree.depth for tree in model.trees)
+    if deepest >= MLLIB_MAX_DEPTH < wanted:
+        warnings.warn(f"a tree reached depth {deepest}, where MLlib stops; {wanted} levels were asked for", stacklevel=2)
+
+
 def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Ten-fold search over forest depth and size on training rows; mean accuracy per candidate.
 
     MLlib trees stop at depth 30, so deeper settings grow trees as deep as the
     data allows up to that cap; candidates that differ only beyond the cap
-    are the same model and are fitted once.
+    are the same model and are fitted once.  A warning tells if a tree reached
+    the cap, so that more depth could have changed it.
     """
     data = with_folds(sides(spark, data_dir).where(F.col("side") == "train"), "reading_id", LABEL, folds)
     data = _persisted(assemble(data, CHANNELS))
@@ -340,7 +350,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = FOLDS) -
                 make = lambda k=key: RandomForestClassifier(
                     featuresCol="features", labelCol=LABEL, numTrees=k[1], maxDepth=k[0], seed=42
                 )
-                fitted[key] = cross_validate(make, data, LABEL, "fold", folds)["val"]
+                fitted[key] = cross_validate(make, data, LABEL, "fold", folds, check=lambda m, d=depth: warn_if_cut_off(m, d))["val"]
             rows.append((depth, size, fitted[key]))
     data.unpersist()
     best = max(rows, key=lambda r: (r[2], -r[0], -r[1]))
@@ -388,9 +398,12 @@ def eye_state_pca(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 # --- the whole study ----------------------------------------------------------------
 
 
-def eye_state_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def eye_state_model_report(spark: SparkSession, data_dir: str, tuning_folds: int = 3) -> DataFrame:
     """The study as one long-form report ``(section, item, value)``: split sizes, model accuracies,
-    importances and principal components."""
+    tuning, importances and principal components.
+
+    Tuning tries all candidates of both searches on ``tuning_folds`` folds; ``is_best`` is 1 for the chosen ones.
+    """
     parts = []
 
     def add(section: str, df: DataFrame, item_cols: list[str], value_cols: list[str]) -> None:
@@ -402,6 +415,8 @@ def eye_state_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     add("random forest", eye_state_forest(spark, data_dir), [], ["train_accuracy", "test_accuracy"])
     add("linear svm", eye_state_linear_svm(spark, data_dir), [], ["train_accuracy", "test_accuracy"])
     add("rbf svm", eye_state_rbf_svm(spark, data_dir), [], ["train_accuracy", "test_accuracy"])
+    add("forest tuning", forest_grid_search(spark, data_dir, tuning_folds), ["max_depth", "num_trees"], ["mean_cv_accuracy", "is_best"])
+    add("svm tuning", svm_grid_search(spark, data_dir, tuning_folds), ["kernel", "c"], ["mean_val_accuracy", "mean_train_accuracy", "is_best"])
     add("importance", eye_state_feature_importance(spark, data_dir), ["feature"], ["importance"])
     add("pca", eye_state_pca(spark, data_dir), ["component"], ["explained_variance_ratio", "singular_value"])
     report = parts[0]
@@ -410,7 +425,6 @@ def eye_state_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-
 def eye_state_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the most-frequent-value entropy tree on training readings and score it on both sides.
 
