@@ -62,3 +62,12 @@ def test_rows_that_share_an_id(spark):
     found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
     got = [(r.doc_id, r.n_words, len(r.hits)) for r in found.collect()]
     assert sorted(got, key=str) == sorted([(None, 12, 12), (None, 1, 0), (7, 13, 12), (7, 0, 0), (7, 1, 0), (7, 1, 0)], key=str)
+
+
+def test_many_clean_texts(spark):
+    """So many different words that some fingerprints agree with those of items in part; all are made up for the test."""
+    items = {i: " ".join(f"i{i}w{k}" for k in range(200)) for i in range(20)}
+    texts = {i: " ".join(f"d{i}w{k}" for k in range(500)) for i in range(100)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.n_words, len(r.hits), len(r["items"])) for r in found.collect()} == {(i, 500, 0, 0) for i in texts}

@@ -148,7 +148,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", ite
         (F.col("at") + F.col("size") + after).alias("end"),
         "whole",
     )
-    real = F.col("whole") | (F.col("end") - F.col("start") >= WINDOW)
+    # A fingerprint may share its last bits with an item and still match none.
+    real = F.col("item").isNotNull() & (F.col("whole") | (F.col("end") - F.col("start") >= WINDOW))
     per_doc = spans.groupBy("id").agg(
         F.max("doc").alias("doc"),
         F.count("doc").cast("int").alias("copies"),
