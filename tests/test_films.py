@@ -83,3 +83,17 @@ def test_pairs_with_a_hot_item(spark):
     got = {(r.m1, r.m2): (r.item_count, r.average_score) for r in co_occurrence(members, scores, "item", "member", max_group=10).collect()}
     want = {(r.m1, r.m2): (r.item_count, r.average_score) for r in co_occurrence(members, scores, "item", "member", max_group=10**6).collect()}
     assert got == want and (1, 2) in got and (7, 50) in got
+
+
+def test_pairs_travel_in_lists(spark):
+    """No shuffle deals out single pairs, since their number grows faster than the membership."""
+    from vellum.operators.cooccurrence import co_occurrence
+
+    # Made-up membership: items of 250 members, and members who are listed twice.
+    rows = [(i, m) for i in range(3) for m in range(250)] + [(0, 5), (0, 5), (3, 5), (3, None)]
+    members = spark.createDataFrame(rows, "item long, member long")
+    pairs = co_occurrence(members, spark.createDataFrame([(i, 60) for i in range(4)], "item long, score long"), "item", "member")
+    got = {(r.m1, r.m2): (r.item_count, r.average_score) for r in pairs.collect()}
+    assert got == {(a, b): (5 if 5 in (a, b) else 3, 60) for a in range(250) for b in range(a + 1, 250)}
+    shuffles = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert not any("m1" in line for line in shuffles)
