@@ -155,3 +155,16 @@ def test_trees_are_the_same_however_many_rows_a_task_takes(spark):
             found.append((nodes, sorted(map(tuple, leaves.collect()))))
         assert len(found[0][0]) > 9 and len(found[0][1]) == 600
         assert found[0] == found[1]
+
+
+def test_node_tables_are_broadcast_by_one_number(spark):
+    """A broadcast by two columns takes a whole memory page however small it is, for every level of a tree."""
+    from vellum.operators.trees import _at_nodes
+
+    # Made-up rows; trees and nodes whose numbers could be mixed up.
+    rows = spark.createDataFrame([(1, 2, "a"), (2, 1, "b"), (2, 2**31, "c"), (3, 1, "d")], "tree_id int, node long, x string")
+    nodes = spark.createDataFrame([(2, 1, 5), (2, 2**31, 6), (1, 1, 7)], "tree_id int, node long, fi int")
+    joined = _at_nodes(rows, nodes, "tree_id")
+    assert {tuple(r) for r in joined.collect()} == {(2, 1, "b", 5), (2, 2**31, "c", 6)}
+    assert {r.x for r in _at_nodes(rows, nodes, "tree_id", "left_anti").collect()} == {"a", "d"}
+    assert "HashedRelationBroadcastMode(List(input[0, bigint" in joined._jdf.queryExecution().executedPlan().toString()
