@@ -22,6 +22,17 @@ def test_two_cliques_are_found(spark):
     assert found[0] != found[10]
 
 
+def test_communities_are_the_same_in_one_task_and_in_rounds(spark):
+    edges = _two_cliques(spark)
+    groups = []
+    for task_links in (0, 1000):
+        members = {}
+        for r in louvain(edges, task_links=task_links).collect():
+            members.setdefault(r.community, set()).add(r.node)
+        groups.append(sorted(map(sorted, members.values())))
+    assert groups[0] == groups[1] == [list(range(5)), list(range(10, 15))]
+
+
 def test_modularity_of_fixed_assignment(spark):
     edges = _two_cliques(spark)
     assignment = spark.createDataFrame([(i, 0 if i < 5 else 1) for i in list(range(5)) + list(range(10, 15))], "node long, community long")
