@@ -128,6 +128,17 @@ def test_binary_decode_values(spark):
     assert rows[0].root == pytest.approx(2.2360680103302) and rows[-1].root == pytest.approx(11.180339813232422)
 
 
+def test_large_blocks_are_decoded_in_parts(spark, monkeypatch):
+    from vellum.sources import binary
+
+    monkeypatch.setattr(binary, "RECORDS", 3)
+    # Made-up blocks of 7 and 2 whole records; the second ends with half a record.
+    numbers = lambda n: b"".join(i.to_bytes(4, "big") for i in range(n))
+    blocks = spark.createDataFrame([("a", 0, numbers(14)), ("a", 56, numbers(5))], "file_name string, byte_offset long, payload binary")
+    rows = binary.decode_blocks(blocks).orderBy("record_no").collect()
+    assert [tuple(r) for r in rows] == [("a", k, 2 * i, 2 * i + 1) for k, i in enumerate([*range(7), 0, 1])]
+
+
 def test_path_estimate_is_exact_when_every_vertex_is_a_source(spark):
     small = os.path.join(data_root(), "sf0.001")
     rows = [(r.src, r.dst) for r in spark.read.parquet(f"{small}/links.parquet").collect()]

@@ -13,10 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 _SPARK_TYPES = {
     "i4": T.IntegerType(),
@@ -25,6 +26,9 @@ _SPARK_TYPES = {
     "f8": T.DoubleType(),
 }
 
+#: Most records of a block that are decoded at a time.
+RECORDS = 100_000
+
 
 def record_dtype(fields: Sequence[tuple[str, str]], byte_order: str) -> np.dtype:
     """NumPy record type of ``fields`` such as ``[("src", "i4"), ("dst", "i4")]``.
@@ -55,28 +59,21 @@ def decode_blocks(
         [T.StructField("file_name", T.StringType(), False), T.StructField("record_no", T.LongType(), False)]
         + [T.StructField(name, _SPARK_TYPES[code], False) for name, code in fields]
     )
-    native = [(name, code) for name, code in fields]
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for file_name, offset, payload in zip(batch[file_col], batch[offset_col], batch[payload_col]):
-                raw = bytes(payload)
-                count = len(raw) // width
-                if count == 0:
-                    continue
-                records = np.frombuffer(raw, dtype=dtype, count=count)
-                part = {
-                    "file_name": np.full(count, file_name, dtype=object),
-                    "record_no": offset // width + np.arange(count, dtype=np.int64),
-                }
-                for name, code in native:
-                    part[name] = records[name].astype(code)
-                parts.append(pd.DataFrame(part))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    return blocks.select(file_col, offset_col, payload_col).mapInPandas(decode, out_schema).select(
+            for file_name, offset, payload in zip(*batch.columns, strict=True):
+                raw = payload.as_buffer()
+                records = np.frombuffer(raw, dtype=dtype, count=len(raw) // width)
+                for start in range(0, len(records), RECORDS):
+                    part = records[start : start + RECORDS]
+                    first = offset.as_py() // width + start
+                    columns = [pa.repeat(file_name, len(part)), pa.array(np.arange(first, first + len(part)))]
+                    columns += [pa.array(part[name].astype(code)) for name, code in fields]
+                    yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+
+    return blocks.select(file_col, offset_col, payload_col).mapInArrow(decode, out_schema).select(
         "file_name", "record_no", *names
     )
 
@@ -125,8 +122,6 @@ class FixedWidthReader(DataSourceReader):
         return ranges
 
     def read(self, partition: ByteRange):
-        import pyarrow as pa
-
         dtype = record_dtype(self.fields, self.byte_order)
         width = dtype.itemsize
         chunk = max(width, (8 * 1024 * 1024) // width * width)
