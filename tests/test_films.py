@@ -97,3 +97,18 @@ def test_pairs_travel_in_lists(spark):
     assert got == {(a, b): (5 if 5 in (a, b) else 3, 60) for a in range(250) for b in range(a + 1, 250)}
     shuffles = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
     assert not any("m1" in line for line in shuffles)
+
+
+def test_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    """The lists of partners are short, but as many tasks count them as their pairs need."""
+    from pyspark.sql import functions as fn
+
+    from vellum.operators import cooccurrence
+
+    monkeypatch.setattr(cooccurrence, "TASK_PAIRS", 1000)
+    members = fn.explode(fn.sequence(fn.lit(1), fn.lit(20))).alias("m")
+    scored = spark.range(20).select(fn.col("id").alias("item"), fn.lit(50).alias("s"), members, fn.lit(1).alias("w"))
+    pairs = cooccurrence._listed_pairs(scored, "item", 20 * 190).withColumn("task", fn.spark_partition_id())
+    tasks = [r["count"] for r in pairs.groupBy("task").count().collect()]
+    assert sum(tasks) == 20 * 190
+    assert len(tasks) > 2
