@@ -57,6 +57,19 @@ def test_view_follows_its_tables(spark, database, sf001):
     assert not spark.catalog.tableExists(films.GOOD_COLLABORATION)
 
 
+def test_view_counts_pairs_in_many_tasks(spark, database, sf001, monkeypatch):
+    """Made-up cast: 60 people who share three films."""
+    monkeypatch.setattr(films, "TASK_PAIRS", 100)
+    films.film_catalog_load(spark, sf001)
+    top = [r.film_id for r in films.top_scored(spark.table("film_catalog"), 3).collect()]
+    cast = spark.createDataFrame([(f, p, "x", 1) for f in top for p in range(60)], films.film_cast(spark, sf001).schema)
+    replace_table(spark, cast, "film_cast_table")
+    films.define_good_collaboration(spark)
+    tasks = spark.table(films.GOOD_COLLABORATION).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(t["count"] for t in tasks) == 60 * 59 / 2
+    assert len(tasks) > spark.sparkContext.defaultParallelism
+
+
 def entropy(labels: list[int]) -> float:
     return -sum(n / len(labels) * math.log2(n / len(labels)) for n in Counter(labels).values())
 
