@@ -10,6 +10,7 @@ import pytest
 from folders import data_root
 from oracle import assert_same_rows, duck
 
+from vellum.operators import bow_tie as bow_ties
 from vellum.operators.bow_tie import bow_tie
 from vellum.operators.separation import busiest_member, separation
 from vellum.operators.triangles import clustering
@@ -81,6 +82,17 @@ def test_bow_tie_of_made_up_graphs(spark):
     assert bow_tie(spark.createDataFrame([], "src long, dst long")).count() == 0
 
 
+def test_bow_tie_searches_once_from_a_hub(spark, monkeypatch):
+    """Small vertices before the core would otherwise spread their labels through it first."""
+    searches = []
+    spread = bow_ties.spread_least
+    monkeypatch.setattr(bow_ties, "spread_least", lambda *given: searches.append(1) or spread(*given))
+    edges = [(1, 2), (2, 10), (10, 11), (11, 12), (12, 10), (12, 20), (20, 21)]
+    got = bow_tie(spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == plain_bow_tie(edges)
+    assert len(searches) == 1
+
+
 def test_link_bow_tie(spark, odd):
     edges = [tuple(r) for r in spark.read.parquet(f"{odd}/links.parquet").select("src", "dst").collect()]
     got = links.link_bow_tie(spark, odd).collect()
